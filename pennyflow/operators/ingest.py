@@ -108,9 +108,9 @@ def parse_flat(decoded: DataFrame) -> DataFrame:
     """Lenient parse of ``payload`` into the eight flat columns, one row per row.
 
     Missing keys and malformed JSON give nulls; a text amount gives a null
-    amount; unknown keys and ``location`` are dropped.
+    amount; NaN is not JSON; unknown keys and ``location`` are dropped.
     """
-    parsed = F.from_json(F.col("payload"), schemas.FLAT)
+    parsed = F.from_json(F.col("payload"), schemas.FLAT, {"allowNonNumericNumbers": "false"})
     keep = [c for c in decoded.columns if c == "seq"]
     return decoded.select(*keep, parsed.alias("_flat")).select(*keep, "_flat.*")
 
