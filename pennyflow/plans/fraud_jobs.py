@@ -179,3 +179,16 @@ f AS (SELECT *, row_number() OVER (PARTITION BY card_last4, category, currency,
                                    ORDER BY ts, id) AS k FROM x)
 SELECT card_last4, category, currency, month, threshold, id, ts, spent_after FROM f WHERE k = 1
 """
+
+
+def fraud_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A fraud probability for every stored transaction, from a model trained on reports."""
+    from pennyflow.operators import models
+    features = models.fraud_features(categorized(spark, folder))
+    return models.fraud_scores(features, _labels(spark, folder))
+
+
+def card_spending_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards grouped into four spending profiles by k-means on category shares."""
+    from pennyflow.operators import models
+    return models.kmeans_fixed_point(models.spending_vectors(categorized(spark, folder)))
