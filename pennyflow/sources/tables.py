@@ -22,9 +22,22 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan gives fewer splits.
+
+    Decoding and validating JSON costs far more CPU than reading it, so a log
+    held in a few large files is worth one round-robin shuffle.  A log spread
+    over many files already has enough splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The retained transaction log as envelopes."""
-    return conform(read_table(spark, folder, "log_records"), schemas.ENVELOPE)
+    return spread_if_narrow(conform(read_table(spark, folder, "log_records"), schemas.ENVELOPE))
 
 
 def read_ledger_table(spark: SparkSession, folder: str) -> DataFrame:
