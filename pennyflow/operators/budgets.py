@@ -17,6 +17,15 @@ def _counted(categorized: DataFrame) -> DataFrame:
         "id", "card_last4", "category", "currency", utc_month(F.col("ts")).alias("month"), "ts", "amount")
 
 
+def distinct_budgets(budgets: DataFrame) -> DataFrame:
+    """One row per budget key; rows equal in the key are copies of one budget.
+
+    Grouping on the key leaves the rows hash-partitioned by it, so the join
+    with spending on the same key needs no further shuffle.
+    """
+    return budgets.groupBy(*BUDGET_KEYS).agg(F.max("budget").alias("budget"))
+
+
 def _status(spent: F.Column, budget: F.Column) -> F.Column:
     return (F.when(spent > budget, "over")
             .when(spent >= budget * F.lit(WARNING_SHARE).cast("decimal(2,1)"), "warning").otherwise("ok"))
@@ -29,7 +38,7 @@ def budget_status(categorized: DataFrame, budgets: DataFrame) -> DataFrame:
     budgets, so the join moves one row per key, not per transaction.
     """
     spent = _counted(categorized).groupBy(*BUDGET_KEYS).agg(F.sum("amount").alias("_spent"))
-    joined = budgets.select(*BUDGET_KEYS, "budget").distinct().join(spent, BUDGET_KEYS, "left")
+    joined = distinct_budgets(budgets).join(spent, BUDGET_KEYS, "left")
     amount = F.coalesce(F.col("_spent"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)")
     return joined.select(*BUDGET_KEYS, "budget", amount.alias("spent"),
                          (F.col("budget") - amount).cast("decimal(28,2)").alias("remaining"),
@@ -44,8 +53,7 @@ def threshold_crossings(categorized: DataFrame, budgets: DataFrame) -> DataFrame
     sum inside a day is a window partitioned by budget and day.  The first
     crossing per budget is a grouped ``min`` over (ts, id), combined map-side.
     """
-    distinct_budgets = budgets.select(*BUDGET_KEYS, "budget").distinct()
-    rows = _counted(categorized).join(distinct_budgets, BUDGET_KEYS).withColumn("_day", utc_day(F.col("ts")))
+    rows = _counted(categorized).join(distinct_budgets(budgets), BUDGET_KEYS).withColumn("_day", utc_day(F.col("ts")))
     day_totals = rows.groupBy(*BUDGET_KEYS, "_day").agg(F.sum("amount").alias("_day_total"))
     before = day_totals.select(*BUDGET_KEYS, "_day", F.coalesce(F.sum("_day_total").over(
         Window.partitionBy(*BUDGET_KEYS).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),

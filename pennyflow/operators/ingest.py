@@ -9,7 +9,7 @@ times costs one row per partition in the shuffle, not one task holding them all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennyflow import schemas
@@ -144,11 +144,20 @@ def receipts(ledger_rows: DataFrame, ledger: DataFrame) -> DataFrame:
     ``line`` is the merchant padded to ten characters, a pound sign and the
     amount with two decimals padded to six, as the ingest log prints it.
     """
-    inserted = first_new_keys(ledger_rows, ledger).withColumn("_inserted", F.lit(True))
-    joined = ledger_rows.join(inserted, ["id", "seq"], "left")
+    return receipts_for(ledger_rows, first_new_keys(ledger_rows, ledger))
+
+
+def receipt_line() -> Column:
+    """Merchant padded to at least ten characters, a pound sign, the amount padded to six."""
+    return F.format_string("%-10s £%6s", F.col("merchant"), F.col("amount").cast("string"))
+
+
+def receipts_for(ledger_rows: DataFrame, inserted_keys: DataFrame) -> DataFrame:
+    """Receipts given the (id, seq) pairs that are stored; every other record is a duplicate."""
+    marked = inserted_keys.select("id", "seq", F.lit(True).alias("_inserted"))
+    joined = ledger_rows.join(marked, ["id", "seq"], "left")
     status = F.when(F.col("_inserted"), "inserted").otherwise("duplicate")
-    line = F.format_string("%-10s £%6s", F.col("merchant"), F.col("amount").cast("string"))
-    return joined.select("seq", "id", status.alias("status"), line.alias("line"))
+    return joined.select("seq", "id", status.alias("status"), receipt_line().alias("line"))
 
 
 def outcome_counts(checked: DataFrame, receipt_rows: DataFrame) -> DataFrame:

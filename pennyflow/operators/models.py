@@ -91,12 +91,10 @@ def fraud_scores(features: DataFrame, labels: DataFrame, folds: int = 3) -> Data
     scored = _fraud_probability(full, unlabelled)
     for part in parts:
         scored = scored.unionByName(part)
-    covered = scored.select("id")
-    missing = labelled.join(covered, "id", "left_anti")
-    if parts:
-        scored = scored.unionByName(_fraud_probability(full, missing).select(
-            "id", F.lit(None).cast("double").alias("fraud_score")).na.fill(0.5, ["fraud_score"]))
-    return scored
+    # A fold whose training part holds one class only has no held-out model;
+    # its labelled rows get the uninformed score.
+    unscored = labelled.join(scored.select("id"), "id", "left_anti")
+    return scored.unionByName(unscored.select("id", F.lit(0.5).alias("fraud_score")))
 
 
 def spending_vectors(categorized: DataFrame, currency: str = "GBP", key: str = "card_last4") -> DataFrame:

@@ -101,7 +101,7 @@ class BudgetAlertSink:
     def __init__(self, spark: SparkSession, root: str, budget_rows: DataFrame, directory: DataFrame):
         self.spark = spark
         self.alerts = f"{root}/budget-alerts"
-        self.budgets = budget_rows.select(*budgets.BUDGET_KEYS, "budget").distinct()
+        self.budgets = budgets.distinct_budgets(budget_rows)
         self.directory = directory
 
     def __call__(self, new_rows: DataFrame, previous: DataFrame, run: str, batch_id: int) -> None:
