@@ -75,6 +75,22 @@ class ParquetLedger:
             rows = self.snapshot.select(*schemas.LEDGER_COLUMNS).unionByName(rows)
         return rows
 
+    def read_range(self, start=None, end=None, cards=None) -> DataFrame:
+        """Stored rows with start <= ts < end of the given cards.
+
+        Appended rows are pruned by their ``event_date`` folders before the
+        ``ts`` and card filters reach the Parquet scan.
+        """
+        from pennyflow.operators.reads import in_range
+        schema = T.StructType(list(schemas.LEDGER.fields) + [T.StructField("run", T.StringType()),
+                                                             T.StructField("batch_id", T.LongType()),
+                                                             T.StructField("event_date", T.DateType())])
+        appended = in_range(read_parquet_or_empty(self.spark, self.path, schema), start, end, cards,
+                            date_column="event_date").select(*schemas.LEDGER_COLUMNS)
+        if self.snapshot is None:
+            return appended
+        return in_range(self.snapshot.select(*schemas.LEDGER_COLUMNS), start, end, cards).unionByName(appended)
+
     def append(self, rows: DataFrame, run: str, batch_id: int) -> None:
         out = rows.select(*schemas.LEDGER_COLUMNS).withColumn("event_date", utc_day(F.col("ts")))
         write_batch_partition(out, self.path, run, batch_id, ["event_date"])
