@@ -173,6 +173,31 @@ def outcome_counts(checked: DataFrame, receipt_rows: DataFrame) -> DataFrame:
             .select("outcome", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
 
 
+def outcome_counts_one_pass(checked: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Records per outcome from a single pass over the checked log.
+
+    Rows are grouped by their id when accepted (rejects share one null group,
+    which map-side combining reduces to a row per partition).  An accepted id
+    contributes one ``inserted`` when the ledger lacks it, and its other copies
+    are ``duplicate``; the ledger is probed once per distinct id.
+    """
+    key = F.when(F.col("reject_reason").isNull(), F.col("id"))
+    grouped = checked.groupBy(key.alias("id")).agg(
+        F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("_accepted"),
+        *[F.count(F.when(F.col("reject_reason") == r, 1)).alias(r) for r in schemas.REJECT_REASONS])
+    stored = ledger.select("id", F.lit(True).alias("_stored"))
+    marked = grouped.join(stored, "id", "left")
+    new = F.col("id").isNotNull() & F.col("_stored").isNull()
+    totals = marked.agg(
+        F.count(F.when(new, 1)).alias("inserted"),
+        (F.sum("_accepted") - F.count(F.when(new, 1))).alias("duplicate"),
+        *[F.sum(r).alias(r) for r in schemas.REJECT_REASONS])
+    outcomes = schemas.ACCEPT_STATUSES + schemas.REJECT_REASONS
+    entries = [F.struct(F.lit(o).alias("outcome"), F.coalesce(F.col(o), F.lit(0)).cast("bigint").alias("records"))
+               for o in outcomes]
+    return totals.select(F.explode(F.array(*entries)).alias("_o")).select("_o.outcome", "_o.records")
+
+
 def quarantine_rows(checked: DataFrame) -> DataFrame:
     """Rejected records with their envelope unchanged and the reason."""
     return rejected(checked).select(*_ENVELOPE_COLUMNS, "reject_reason")

@@ -56,9 +56,7 @@ def ingest_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Log records per ingest outcome, all nine outcomes listed."""
-    checked = _checked(spark, folder)
-    receipt_rows = ingest.receipts(ingest.to_ledger(checked), read_ledger_table(spark, folder))
-    return ingest.outcome_counts(checked, receipt_rows)
+    return ingest.outcome_counts_one_pass(_checked(spark, folder), read_ledger_table(spark, folder))
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,3 +137,17 @@ def test_whole_log_matches_rowwise(spark, scale):
                 if key == "ts":
                     have = have.replace(tzinfo=dt.timezone.utc)
                 assert have == value, (seq, key, have, value)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_outcome_counts_one_pass_equal_receipt_counts(spark, scale):
+    folder = tables(scale)
+    if not os.path.exists(folder):
+        pytest.skip(f"no {scale} tables")
+    from pennyflow.sources.tables import read_ledger_table
+    checked = ingest.check_payloads(read_log(spark, folder))
+    ledger = read_ledger_table(spark, folder)
+    slow = ingest.outcome_counts(checked, ingest.receipts(ingest.to_ledger(checked), ledger))
+    fast = ingest.outcome_counts_one_pass(checked, ledger)
+    assert sorted(map(tuple, slow.collect())) == sorted(map(tuple, fast.collect()))
+    assert sum(r["records"] for r in fast.collect()) == read_log(spark, folder).count()
