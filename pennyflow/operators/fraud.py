@@ -32,10 +32,10 @@ def time_context(rows: DataFrame, keys: Sequence[str], width_us: int, lookback_u
     m = F.unix_micros(F.col("ts"))
     bucket = F.floor(m / width_us)
     reach = -(-lookback_us // width_us)
-    copies = [F.struct((bucket + k).alias("b"), F.lit(k > 0).alias("c")) if k == 0 else
-              F.when(m >= (bucket + k) * width_us - lookback_us,
-                     F.struct((bucket + k).alias("b"), F.lit(True).alias("c")))
-              for k in range(reach + 1)]
+    copies = [F.struct(bucket.alias("b"), F.lit(False).alias("c"))]
+    copies += [F.when(m >= (bucket + k) * width_us - lookback_us,
+                      F.struct((bucket + k).alias("b"), F.lit(True).alias("c")))
+               for k in range(1, reach + 1)]
     tagged = rows.withColumn("_m", m).withColumn("_copy", F.explode(F.array(*copies)))
     return (tagged.filter(F.col("_copy").isNotNull())
             .withColumn("_bucket", F.col("_copy.b")).withColumn("_context", F.col("_copy.c"))
