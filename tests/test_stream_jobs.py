@@ -112,3 +112,49 @@ def test_arrival_lag_quantiles_within_rank_error(spark, folder):
             v = r[name]
             assert sum(x < v for x in values) / len(values) <= q + 0.01
             assert sum(x <= v for x in values) / len(values) >= q - 0.01
+
+
+def test_hourly_stream_over_many_batches_stays_within_allowed_error(spark, folder, tmp_path):
+    """Counts may lose late records and regain copies only after their first copy
+    fell 20 minutes behind the stream; nothing else may differ."""
+    import pyarrow.parquet as pq
+    from pennyflow.sources.log import replay_stream
+    from pennyflow.streaming.ingest_stream import run_key
+    from pennyflow.streaming.spend import latest_windows, log_ledger_rows, upsert_windows, windowed_spend
+
+    table = pq.read_table(f"{folder}/log_records.parquet").sort_by("seq")
+    log_dir = tmp_path / "log"
+    log_dir.mkdir()
+    step = -(-table.num_rows // 5)
+    for i in range(5):
+        path = log_dir / f"part-{i}.parquet"
+        pq.write_table(table.slice(i * step, step), str(path))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    by = ["category_hint", "currency"]
+    checkpoint = str(tmp_path / "cp")
+    rows = log_ledger_rows(replay_stream(spark, str(log_dir), max_files_per_batch=1))
+    updates = windowed_spend(rows, by, "1 hour")
+    upsert_windows(updates, str(tmp_path / "w"), checkpoint, run_key(checkpoint)).awaitTermination()
+    got = {(r["window_start"], r["category_hint"], r["currency"]): r["transactions"]
+           for r in latest_windows(spark, str(tmp_path / "w"), ["window_start", *by],
+                                   updates.schema.add("run", "string").add("batch_id", "long")).collect()}
+
+    accepted = ingest.to_ledger(ingest.check_payloads(read_log(spark, folder)))
+    late = {r["seq"] for r in ingest.late_arrivals(accepted).collect()}
+    records = sorted(accepted.select("seq", "id", "ts", *by).collect(), key=lambda r: r["seq"])
+    first, high = {}, None
+    exact, low, extra = Counter(), Counter(), Counter()
+    for r in records:
+        key = (r["ts"].replace(minute=0, second=0, microsecond=0), r["category_hint"], r["currency"])
+        if r["id"] not in first:
+            first[r["id"]] = r
+            exact[key] += 1
+            if r["seq"] in late:
+                low[key] += 1
+        else:
+            f = first[r["id"]]
+            if f["seq"] in late or (high is not None and (high - f["ts"]).total_seconds() > 1200):
+                extra[key] += 1
+        high = r["ts"] if high is None else max(high, r["ts"])
+    for key in set(exact) | set(got):
+        assert exact[key] - low[key] <= got.get(key, 0) <= exact[key] + extra[key], key
