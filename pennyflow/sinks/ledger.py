@@ -31,7 +31,13 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_batch_partition(df: DataFrame, root: str, run: str, batch_id: int,
                           partition_by: list[str] | None = None) -> None:
-    """Replace partition ``run=R/batch_id=N`` of the dataset at ``root`` with ``df``."""
+    """Replace partition ``run=R/batch_id=N`` of the dataset at ``root`` with ``df``.
+
+    The rebalance hint lets adaptive execution merge small output partitions
+    and split large ones (by ``partition_by`` when given), so a batch writes
+    few, evenly sized files.
+    """
+    df = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
