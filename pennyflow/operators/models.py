@@ -12,7 +12,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +51,11 @@ def fraud_features(categorized: DataFrame, key: str = "card_last4", home_country
 
 
 def _pipeline() -> Pipeline:
+    """Assemble the features and fit a logistic regression (which standardizes them)."""
     return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.01, maxIter=25, tol=1e-5),
+        VectorAssembler(inputCols=FEATURES, outputCol="_features"),
+        LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.01, maxIter=25, tol=1e-5,
+                           standardization=True),
     ])
 
 
@@ -75,16 +76,17 @@ def fraud_scores(features: DataFrame, labels: DataFrame, folds: int = 3) -> Data
     labelled = (features.join(labels.filter(F.col("label").isin("fraud", "not_fraud")), "id")
                 .withColumn("_label", (F.col("label") == "fraud").cast("double"))
                 .withColumn("_fold", F.pmod(F.xxhash64("id"), F.lit(folds)))).persist()
-    classes = {r["_label"]: r["n"] for r in labelled.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = labelled.groupBy("_fold", "_label").agg(F.count(F.lit(1)).alias("n")).collect()
+    classes = {r["_label"] for r in counts}
     if len(classes) < 2:
-        prior = F.lit(float(classes.get(1.0, 0) > 0))
+        prior = F.lit(float(1.0 in classes))
         return features.select("id", prior.alias("fraud_score"))
     parts = []
     for k in range(folds):
+        if len({r["_label"] for r in counts if r["_fold"] != k}) < 2:
+            continue
         train = labelled.filter(F.col("_fold") != k)
         held = labelled.filter(F.col("_fold") == k)
-        if train.select("_label").distinct().count() < 2:
-            continue
         parts.append(_fraud_probability(_pipeline().fit(train), held))
     full = _pipeline().fit(labelled)
     unlabelled = features.join(labelled.select("id"), "id", "left_anti")

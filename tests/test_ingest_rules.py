@@ -34,7 +34,8 @@ def _b64(text):
     return base64.b64encode(text.encode()).decode()
 
 
-# Each case: (bytes of the log record, expected reject reason).
+# Each case: (bytes of the log record, expected reject reason).  The records are
+# made up for the test, many of them deliberately damaged.
 CASES = [
     (_with().encode(), None),
     (_b64(_with()).encode(), None),

@@ -13,7 +13,10 @@ US = dt.timedelta(microseconds=1)
 
 
 def _ledger(spark, rows):
-    """rows: (id, card, ts, amount, channel, country, merchant, currency)."""
+    """rows: (id, card, ts, amount, channel, country, merchant, currency).
+
+    The transactions are made up for the test.
+    """
     full = [(i, m, "dining", Decimal(a), cur, ts, country, ch, card, "{}")
             for i, card, ts, a, ch, country, m, cur in rows]
     return spark.createDataFrame(full, schemas.LEDGER)
