@@ -108,8 +108,17 @@ class BudgetAlertSink:
         fresh = enrich.categorize(enrich.clean_transactions(new_rows), self.directory)
         keyed = budgets._counted(fresh).join(self.budgets, budgets.BUDGET_KEYS)
         months = keyed.select("card_last4", "month").distinct()
+        span = fresh.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        if span["lo"] is None:
+            write_batch_partition(self.read().limit(0), self.alerts, run, batch_id)
+            return
+        # Only the batch's calendar months matter: the time bounds reach the scan.
+        first_day = F.trunc(F.to_date(F.lit(span["lo"])), "month")
+        after_last = F.add_months(F.trunc(F.to_date(F.lit(span["hi"])), "month"), 1)
+        window = previous.filter((F.col("ts") >= F.to_timestamp(first_day) - F.expr("INTERVAL 1 DAY"))
+                                 & (F.col("ts") < F.to_timestamp(after_last) + F.expr("INTERVAL 1 DAY")))
         before = budgets._counted(enrich.categorize(enrich.clean_transactions(
-            previous.join(months.select("card_last4").distinct(), "card_last4", "left_semi")), self.directory))
+            window.join(months.select("card_last4").distinct(), "card_last4", "left_semi")), self.directory))
         spent_before = before.join(months, ["card_last4", "month"], "left_semi").groupBy(
             *budgets.BUDGET_KEYS).agg(F.sum("amount").alias("_before"))
         order = Window.partitionBy(*budgets.BUDGET_KEYS).orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)

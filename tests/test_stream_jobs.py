@@ -158,3 +158,25 @@ def test_hourly_stream_over_many_batches_stays_within_allowed_error(spark, folde
         high = r["ts"] if high is None else max(high, r["ts"])
     for key in set(exact) | set(got):
         assert exact[key] - low[key] <= got.get(key, 0) <= exact[key] + extra[key], key
+
+
+def test_stream_budget_alerts_fire_once_when_new_spending_crosses(spark):
+    from decimal import Decimal
+    from pennyflow.operators import budgets
+    from pennyflow.sources.tables import read_table
+    folder = tables("sf0.01")
+    alerts = stream_jobs.stream_budget_alerts(spark, folder).collect()
+    assert alerts
+    before = {tuple(r[k] for k in budgets.BUDGET_KEYS): (r["spent"], r["budget"])
+              for r in budgets.budget_status(ledger_jobs.categorized(spark, folder),
+                                             read_table(spark, folder, "card_budgets")).collect()}
+    seen = set()
+    for a in alerts:
+        key = tuple(a[k] for k in budgets.BUDGET_KEYS)
+        assert (key, a["threshold"]) not in seen
+        seen.add((key, a["threshold"]))
+        spent, budget = before[key]
+        if a["threshold"] == "warning":
+            assert spent < budget * Decimal("0.8") <= a["spent_after"]
+        else:
+            assert spent <= budget < a["spent_after"]
