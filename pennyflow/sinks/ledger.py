@@ -97,6 +97,17 @@ class ParquetLedger:
             return appended
         return in_range(self.snapshot.select(*schemas.LEDGER_COLUMNS), start, end, cards).unionByName(appended)
 
+    def known_ids(self, ids: DataFrame, before: tuple[str, int] | None = None,
+                  broadcast: bool = False) -> DataFrame:
+        """Ids of ``ids`` the ledger holds.
+
+        The ledger's id column is semi-joined against ``ids`` (broadcast when
+        the caller has counted them and found them small), so the ledger is
+        scanned, one column, but never shuffled.
+        """
+        side = F.broadcast(ids.select("id")) if broadcast else ids.select("id")
+        return self.read(before).select("id").join(side, "id", "left_semi")
+
     def append(self, rows: DataFrame, run: str, batch_id: int) -> None:
         out = rows.select(*schemas.LEDGER_COLUMNS).withColumn("event_date", utc_day(F.col("ts")))
         write_batch_partition(out, self.path, run, batch_id, ["event_date"])
