@@ -1,7 +1,7 @@
 """First-arrival deduplication of a stream, with state bounded by a watermark.
 
 ``dropDuplicatesWithinWatermark`` keeps an arbitrary copy when several copies
-of a key reach one micro-batch; the ingest contract is that the copy with the
+of a key reach one micro-batch; the ingest rule is that the copy with the
 smallest ``seq`` wins.  Here keys are hashed into a fixed number of buckets;
 ``applyInPandasWithState`` hands each bucket's rows of a micro-batch to one
 vectorized pandas step that keeps the first copy of every key not seen before,
