@@ -60,13 +60,15 @@ def directory_entries(directory: DataFrame) -> tuple[DataFrame, bool]:
     return keyed, stats["n"] <= MAX_BROADCAST_DIRECTORY_ROWS
 
 
-def categorize(clean: DataFrame, directory: DataFrame) -> DataFrame:
+def categorize(clean: DataFrame, directory) -> DataFrame:
     """Adds merchant_key, category, category_source, mcc, online_only, in_directory.
 
     The category is the directory's (source ``merchant``), else the cleaned
-    hint (``hint``), else ``uncategorized`` (``none``).
+    hint (``hint``), else ``uncategorized`` (``none``).  ``directory`` is the
+    directory table, or the pair ``directory_entries`` returned for it, which
+    saves repeating the check when one directory serves many calls.
     """
-    keyed, small = directory_entries(directory)
+    keyed, small = directory if isinstance(directory, tuple) else directory_entries(directory)
     side = F.broadcast(keyed) if small else keyed
     rows = clean.withColumn("merchant_key", F.lower(F.col("merchant")))
     joined = rows.join(side, "merchant_key", "left")

@@ -102,7 +102,7 @@ class BudgetAlertSink:
         self.spark = spark
         self.alerts = f"{root}/budget-alerts"
         self.budgets = budgets.distinct_budgets(budget_rows)
-        self.directory = directory
+        self.directory = enrich.directory_entries(directory)
 
     def __call__(self, new_rows: DataFrame, previous: DataFrame, run: str, batch_id: int) -> None:
         fresh = enrich.categorize(enrich.clean_transactions(new_rows), self.directory)
