@@ -1,0 +1 @@
+"""Column expressions: payload decoding, strict JSON checks, text tidying, UTC calendar buckets."""

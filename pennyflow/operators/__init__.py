@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: ingest rules, enrichment, spending, budgets, fraud, models."""

@@ -1,0 +1 @@
+"""Runnable jobs, one per query, each taking a Spark session and a tables folder."""
