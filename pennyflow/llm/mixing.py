@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennyflow.llm.common import partitions, word_count
+from pennyflow.llm.common import checkpointed, partitions, word_count
 
 WEIGHTS = (5, 2, 1)
 #: Share of all words that the mix holds, and how often a source may be repeated.
@@ -47,35 +47,37 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total:
             .select("source", "source_size", "target"))
 
 
-def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTAL,
-        repeats: float = REPEATS, ranges: int | None = None) -> DataFrame:
+def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTAL, repeats: float = REPEATS,
+        keep: Sequence[str] | None = None, ranges: int | None = None) -> DataFrame:
     """How many words the mix takes from each document.
 
-    ``documents``: ``doc_id``, ``text`` and ``source``; other columns are kept under
-    ``row``.  Returns ``row`` (the input row), ``size`` (words), ``source_size``,
-    ``target`` and ``taken``.  A document is taken whole once for every full pass over
-    its source, and once more, perhaps in part, where the last pass is cut.  Null texts
-    count as empty; a null source is a source of its own; an empty table gives no rows.
+    ``documents`` has ``doc_id``, ``text`` and ``source``.  Returns ``row`` (the columns
+    ``keep`` of the input; all by default), ``size`` (words), ``source_size``, ``target``
+    and ``taken``.  A document is taken whole once for every full pass over its source,
+    and once more, perhaps in part, where the last pass is cut.  Null texts count as
+    empty; a null source is a source of its own; an empty table gives no rows.
     ``ranges`` is the number of key ranges and does not change the result.
     """
     ranges = ranges or partitions(documents)
-    draw = F.xxhash64(F.lit("mix"), "doc_id", "size")
-    rows = (documents.select(F.struct("*").alias("row"), F.col("doc_id"), F.col("source"),
+    name = F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("unnamed")
+    rows = (documents.select(F.struct(*(keep or documents.columns)).alias("row"), "doc_id", "source", *name,
                              word_count(F.col("text")).alias("size"))
-            .withColumn("draw", draw)
+            .withColumn("draw", F.xxhash64(F.lit("mix"), "doc_id", "size"))
             .withColumn("range", F.shiftrightunsigned(F.shiftrightunsigned("draw", 40) * F.lit(ranges), 24)))
-    sums = rows.groupBy("source", "range").agg(F.sum("size").alias("words"))
+    sums = checkpointed(rows.groupBy("source", "range").agg(F.sum("size").alias("words")))
     targets = source_targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, total, repeats)
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     places = (sums.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))).alias("p")
               .join(targets.alias("t"), F.expr("p.source <=> t.source"))
-              .select(F.col("p.source").alias("of"), F.col("range").alias("in"), "before", "source_size", "target"))
-    within = (Window.partitionBy("source", "range").orderBy("draw", "doc_id", "size")
+              .select("p.source", "range", "before", "source_size", "target")
+              .select(*name, "range", "before", "source_size", "target"))
+    # The join finds the rows as the window has dealt them, so they move once.
+    within = (Window.partitionBy("name", "unnamed", "range").orderBy("draw", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     budget = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     return (rows.withColumn("earlier", F.coalesce(F.sum("size").over(within), F.lit(0)))
-            .join(places, F.expr("source <=> of AND range = in"))
+            .join(places, ["name", "unnamed", "range"])
             .withColumn("passes", passes)
             .withColumn("rest", budget - F.col("passes") * F.col("source_size") - F.col("before") - F.col("earlier"))
             .select("row", "size", "source_size", "target",

@@ -42,8 +42,7 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
-    return mixing.mix(documents).select("row.doc_id", "size", "source_size", "target", "taken")
+    return mixing.mix(read_table(spark, folder, "documents"), keep=["doc_id"]).select("row.doc_id", "size", "source_size", "target", "taken")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
