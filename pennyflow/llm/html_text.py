@@ -135,6 +135,10 @@ class Blocks(HTMLParser):
                 while self.sections.pop()[0] != tag:
                     pass
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skips ``<![...>``, which the parser would refuse if it isn't well formed."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data: str) -> None:
         if not self.silent:
             self.parts.append(data)

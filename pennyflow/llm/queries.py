@@ -68,7 +68,7 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts of each basic kind, and all spans."""
-    found = secret_scan.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"), keep=["doc_id"])
     base = F.filter("spans", lambda s: s["rank"] < len(secret_scan.BASE_RULES))
     counts = [F.size(F.filter("spans", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{rule.kind}")
               for i, rule in enumerate(secret_scan.BASE_RULES)]

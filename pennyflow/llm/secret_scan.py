@@ -115,8 +115,9 @@ def findings(ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             .where(F.size("spans") > 0))
 
 
-def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Every input row as ``row``, with ``spans`` of the secrets in its text.
+def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: Sequence[Rule] = RULES,
+                 keep: Sequence[str] | None = None) -> DataFrame:
+    """Every input row as ``row`` (columns ``keep``; all by default), with ``spans`` of the secrets in its text.
 
     Spans are ordered by start, then by the order of ``rules``; each has ``start``,
     ``end`` (exclusive, in code points), ``rule`` and its ``rank``.  Texts without secrets, empty and
@@ -124,7 +125,7 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: S
     """
     found = scan(unscanned(documents, ledger, rules), rules)
     hits = checkpointed(findings(found if ledger is None else found.unionByName(ledger.select("blob", "spans")), rules))
-    rows = documents.select(F.struct("*").alias("row"), address(F.col("text")).alias("blob"))
+    rows = documents.select(F.struct(*(keep or documents.columns)).alias("row"), address(F.col("text")).alias("blob"))
     return (rows.join(hits, "blob", "left")
             .select("row", F.coalesce("spans", F.array().cast(hits.schema["spans"].dataType)).alias("spans")))
 

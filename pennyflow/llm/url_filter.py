@@ -98,8 +98,10 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame
     domains = _shrunk(domains, _strength(domains))
     hosts = hosts.join(domains.select("domain", *prior), "domain")
     hosts = _shrunk(hosts, _strength(hosts))
-    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("weight") + 1))
-    return hosts.select("host", "pages", "rate", (F.col("rate") - deviation * F.lit(deviations)).alias("low"))
+    # Wilson's bound: it stays wide for a host of which little is known, even if all of that is bad.
+    rate, own = F.col("rate"), F.lit(deviations ** 2) / F.col("weight")
+    low = (rate + own / 2 - F.sqrt(own * rate * (1 - rate) + own * own / 4)) / (1 + own)
+    return hosts.select("host", "pages", "rate", low.alias("low"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, limit: float = 0.5) -> DataFrame:
