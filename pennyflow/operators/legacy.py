@@ -59,7 +59,7 @@ def legacy_ledger_rows(legacy: DataFrame) -> DataFrame:
     """Legacy rows that can be stored: an id, an amount and a readable time.
 
     Among an id's versions the most repeated wins, then the earliest time, then
-    the smallest values, so the choice does not depend on the table's order.
+    the greatest values, so the choice does not depend on the table's order.
     ``raw`` is rebuilt as the wire JSON of the flat values.
     """
     versions = dedupe_appends(legacy).withColumn("ts", legacy_instant(F.col("timestamp")))

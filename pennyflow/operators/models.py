@@ -79,8 +79,8 @@ def fraud_scores(features: DataFrame, labels: DataFrame, folds: int = 3) -> Data
     counts = labelled.groupBy("_fold", "_label").agg(F.count(F.lit(1)).alias("n")).collect()
     classes = {r["_label"] for r in counts}
     if len(classes) < 2:
-        prior = F.lit(float(1.0 in classes))
-        return features.select("id", prior.alias("fraud_score"))
+        # Nothing to tell apart: a score from the only class would come from the rows' own labels.
+        return features.select("id", F.lit(0.5).alias("fraud_score"))
     parts = []
     for k in range(folds):
         if len({r["_label"] for r in counts if r["_fold"] != k}) < 2:
@@ -122,8 +122,7 @@ def _assign(vectors: DataFrame, centres: list[list[float]]) -> DataFrame:
     return vectors.select("*", cluster.cast("int").alias("cluster"), best.alias("distance"))
 
 
-def kmeans_fixed_point(vectors: DataFrame, key: str = "card_last4", k: int = 4, seed: int = 7,
-                       max_rounds: int = 200) -> DataFrame:
+def kmeans_fixed_point(vectors: DataFrame, key: str = "card_last4", k: int = 4, seed: int = 7) -> DataFrame:
     """k-means clusters that are an exact fixed point of Lloyd's algorithm.
 
     Spark ML's k-means|| gives the starting centres; Lloyd rounds (assign each
@@ -141,7 +140,7 @@ def kmeans_fixed_point(vectors: DataFrame, key: str = "card_last4", k: int = 4,
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     dims = len(centres[0])
     assigned = _assign(vectors, centres).persist()
-    for _ in range(max_rounds):
+    while True:
         stats = assigned.groupBy("cluster").agg(
             *[F.avg(F.col("vector")[i]).alias(f"c{i}") for i in range(dims)]).collect()
         means = {r["cluster"]: [r[f"c{i}"] for i in range(dims)] for r in stats}

@@ -27,8 +27,10 @@ def spend_summary(df: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum("amount").alias("total_amount"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"))
-    currency_total = F.sum("total_amount").over(Window.partitionBy("currency"))
-    return grouped.select(
+    # One row per currency; a window over a currency would hold most groups in one task.
+    totals = grouped.groupBy(F.col("currency").alias("_of")).agg(F.sum("total_amount").alias("_all"))
+    currency_total = F.col("_all")
+    return grouped.join(totals, F.col("currency").eqNullSafe(F.col("_of"))).select(
         *by, "transactions", "total_amount", "min_amount", "max_amount",
         (F.col("total_amount").cast("double") / F.col("transactions").cast("double")).alias("mean_amount"),
         _ratio(F.col("total_amount"), currency_total).alias("share"))

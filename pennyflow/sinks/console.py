@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pennyflow.sinks.ledger import batch_path, write_batch_partition
 
-def write_console(stream: DataFrame, checkpoint: str | None = None, num_rows: int = 20,
+
+def write_console(stream: DataFrame, path: str, checkpoint: str, run: str,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Print each micro-batch without cutting cells short."""
-    writer = stream.writeStream.format("console").option("truncate", "false").option("numRows", str(num_rows))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    """Keep each micro-batch in the table at ``path`` and print all of its rows.
 
+    Rows are fetched one partition at a time, so a batch never has to fit the
+    driver.  A repeated batch is printed again but stored once.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, path, run, batch_id)
+        print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+        for row in batch.sparkSession.read.schema(batch.schema).parquet(batch_path(path, run, batch_id)).toLocalIterator():
+            print(*row, sep=" | ")
 
-def write_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                trigger: dict | None = None) -> StreamingQuery:
-    """Exactly-once append of a stream to a file table (the file sink keeps a commit log)."""
-    return (stream.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+    return (stream.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -20,9 +20,12 @@ from pennyflow.functions.timeutil import utc_day
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet dataset at ``path``, or an empty frame when nothing is written yet."""
+    """The Parquet dataset at ``path``, or an empty frame when nothing is written yet.
+
+    The schema is given, not inferred: a run named by digits stays text.
+    """
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)

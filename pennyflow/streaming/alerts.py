@@ -45,13 +45,13 @@ class FraudAlertSink:
 
     def _tails_before(self, previous: DataFrame, run: str, batch_id: int) -> DataFrame:
         stored = read_parquet_or_empty(self.spark, self.tails, TAIL_SCHEMA)
-        stored = earlier_than(stored, run, batch_id)
-        latest = stored.agg(F.max(F.struct("run", "batch_id")).alias("_k")).first()["_k"]
+        stored = stored.filter((F.col("run") == run) & (F.col("batch_id") < batch_id))
+        latest = stored.agg(F.max("batch_id")).first()[0]
         if latest is None:
             clean = enrich.clean_transactions(previous).filter(
                 F.col("card_last4").isNotNull() & F.col("currency").isNotNull())
             return last_rows(clean.select("id", "card_last4", "currency", "ts", "amount"), self.history)
-        return stored.filter((F.col("run") == latest["run"]) & (F.col("batch_id") == latest["batch_id"])).select(
+        return stored.filter(F.col("batch_id") == latest).select(
             "id", "card_last4", "currency", "ts", "amount")
 
     def __call__(self, new_rows: DataFrame, previous: DataFrame, run: str, batch_id: int) -> None:
@@ -117,8 +117,9 @@ class BudgetAlertSink:
         after_last = F.add_months(F.trunc(F.to_date(F.lit(span["hi"])), "month"), 1)
         window = previous.filter((F.col("ts") >= F.to_timestamp(first_day) - F.expr("INTERVAL 1 DAY"))
                                  & (F.col("ts") < F.to_timestamp(after_last) + F.expr("INTERVAL 1 DAY")))
-        before = budgets._counted(enrich.categorize(enrich.clean_transactions(
-            window.join(months.select("card_last4").distinct(), "card_last4", "left_semi")), self.directory))
+        # Stored cards are cleaned first, or untidy ones would not match the batch's.
+        before = budgets._counted(enrich.categorize(enrich.clean_transactions(window).join(
+            months.select("card_last4").distinct(), "card_last4", "left_semi"), self.directory))
         spent_before = before.join(months, ["card_last4", "month"], "left_semi").groupBy(
             *budgets.BUDGET_KEYS).agg(F.sum("amount").alias("_before"))
         order = Window.partitionBy(*budgets.BUDGET_KEYS).orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
@@ -133,12 +134,17 @@ class BudgetAlertSink:
                    F.lit("over")))).alias("threshold")).filter(F.col("threshold").isNotNull())
         first = levels.groupBy(*budgets.BUDGET_KEYS, "threshold").agg(
             F.min(F.struct("ts", "id", "spent_after")).alias("_f"))
-        alerts = first.select(*budgets.BUDGET_KEYS, "threshold", "_f.id", "_f.ts", "_f.spent_after")
+        # A refund may take spending below a level that was already reported.
+        told = earlier_than(self._stored(), run, batch_id).select(*budgets.BUDGET_KEYS, "threshold")
+        alerts = first.select(*budgets.BUDGET_KEYS, "threshold", "_f.id", "_f.ts", "_f.spent_after").join(
+            told, [*budgets.BUDGET_KEYS, "threshold"], "left_anti")
         write_batch_partition(alerts, self.alerts, run, batch_id)
 
-    def read(self) -> DataFrame:
-        rows = read_parquet_or_empty(self.spark, self.alerts,
+    def _stored(self) -> DataFrame:
+        return read_parquet_or_empty(self.spark, self.alerts,
                                      "card_last4 string, category string, currency string, month date, "
                                      "threshold string, id string, ts timestamp, spent_after decimal(28,2), "
                                      "run string, batch_id long")
-        return rows.drop("run", "batch_id")
+
+    def read(self) -> DataFrame:
+        return self._stored().drop("run", "batch_id")

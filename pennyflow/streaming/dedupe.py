@@ -22,6 +22,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pennyflow.functions.timeutil import parse_duration_micros
 
+# Part of the state's key, so it must stay the same between restarts.
+BUCKETS = 256
+
 _STATE_SCHEMA = "keys array<string>, expiry_us array<long>"
 
 
@@ -49,20 +52,19 @@ def _first_copies(key: str, order: str, delay_us: int, columns: list[str]):
 
 
 def first_arrivals(rows: DataFrame, key: str = "id", order: str = "seq", event_time: str = "ts",
-                   delay: str = "10 minutes", buckets: int | None = None) -> DataFrame:
+                   delay: str = "10 minutes", buckets: int = BUCKETS) -> DataFrame:
     """Streaming rows reduced to the first copy (smallest ``order``) of each ``key``.
 
     A copy is dropped while its key is remembered; a key is forgotten once the
     watermark (largest event time seen minus ``delay``) passes its first
-    copy's event time plus ``delay``.
+    copy's event time plus ``delay``.  Keep ``buckets`` as it is for a checkpoint:
+    other buckets would not find the keys that are remembered.
     """
-    spark = rows.sparkSession
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     delay_us = parse_duration_micros(delay)
     columns = rows.columns
     prepared = (rows.withWatermark(event_time, delay)
                 .withColumn("_event_us", F.unix_micros(F.col(event_time)))
-                .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(n))))
+                .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))))
     schema = rows.select(*columns).schema
     return prepared.groupBy("_bucket").applyInPandasWithState(
         _first_copies(key, order, delay_us, columns), schema, _STATE_SCHEMA, "append",

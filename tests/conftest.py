@@ -1,16 +1,7 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return os.path.join(data_root(), scale)
+from tablefolders import tables
 
 
 @pytest.fixture(scope="session")

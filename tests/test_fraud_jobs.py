@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import tables
+from tablefolders import tables
 from pennyflow.plans import fraud_jobs as J
 import sqlcheck
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import tables
+from tablefolders import tables
 from pennyflow import schemas
 from pennyflow.operators import ingest
 from pennyflow.sources.tables import read_log

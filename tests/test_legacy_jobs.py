@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from tablefolders import tables
 from pennyflow.operators import legacy
 from pennyflow.plans import legacy_jobs as J
 from pennyflow.sources.tables import read_ledger_table, read_table

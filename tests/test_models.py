@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from tablefolders import tables
 from pennyflow.operators import models
 from pennyflow.plans import fraud_jobs as J
 from pennyflow.plans.ledger_jobs import categorized

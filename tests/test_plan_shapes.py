@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from conftest import tables
+from tablefolders import tables
 from pennyflow.operators import fraud
 from pennyflow.plans import ingest_jobs, ledger_jobs
 

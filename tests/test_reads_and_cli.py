@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from tablefolders import tables
 from pennyflow.__main__ import jobs, main
 from pennyflow.operators import ingest, reads
 from pennyflow.sinks.ledger import ParquetLedger

@@ -1,6 +1,6 @@
 """Calendar buckets and parsed instants are UTC whatever the session time zone."""
 
-from conftest import tables
+from tablefolders import tables
 from pennyflow.plans import fraud_jobs, ingest_jobs, ledger_jobs
 
 JOBS = [ingest_jobs.project_ledger_rows, ingest_jobs.reject_rate_by_shard_day,

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from tablefolders import tables
 from pennyflow.functions.timeutil import utc_hour
 from pennyflow.operators import enrich, fraud, ingest, spending
 from pennyflow.operators.publish import wire_records
@@ -132,7 +132,7 @@ def test_hourly_stream_over_many_batches_stays_within_allowed_error(spark, folde
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     by = ["category_hint", "currency"]
     checkpoint = str(tmp_path / "cp")
-    rows = log_ledger_rows(replay_stream(spark, str(log_dir), max_files_per_batch=1))
+    rows = log_ledger_rows(replay_stream(spark, str(log_dir), max_files=1))
     updates = windowed_spend(rows, by, "1 hour")
     upsert_windows(updates, str(tmp_path / "w"), checkpoint, run_key(checkpoint)).awaitTermination()
     got = {(r["window_start"], r["category_hint"], r["currency"]): r["transactions"]
