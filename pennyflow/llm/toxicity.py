@@ -26,6 +26,8 @@ BUCKETS, DIMENSIONS, LENGTHS = 1 << 18, 8, (3, 4, 5, 6)
 PASSAGE, SAMPLE = 8, 12_000
 #: Words whose scores a task remembers, and texts whose new words it scores together.
 REMEMBERED, TOGETHER = 400_000, 128
+#: Distinct words whose n-grams training looks at together.
+WORDS = 20_000
 
 
 class Model(NamedTuple):
@@ -55,6 +57,12 @@ def ngrams(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield (value[inside] * np.uint32(0x9E3779B1)) % np.uint32(BUCKETS), owner[inside]
 
 
+def _rows_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Table rows of the n-grams of ``words``, word after word, and how many each has."""
+    rows, owners = map(np.concatenate, zip(*ngrams(words)))
+    return rows[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
+
+
 def word_scores(words: list[str], pull: np.ndarray) -> np.ndarray:
     """Average pull of each word's n-grams."""
     sums, counts = np.zeros(len(words)), np.zeros(len(words))
@@ -83,16 +91,22 @@ def train(texts: list[str | None], toxic: np.ndarray, rounds: int = 12, rate: fl
     if len(set(toxic.tolist())) < 2:
         return Model(np.zeros(BUCKETS), 30.0 if toxic.any() else -30.0)
     index: dict[str, int] = {}
-    documents = [np.array([index.setdefault(w, len(index)) for w in words_of(t)], dtype=np.int64) for t in texts]
-    rows, owners = map(np.concatenate, zip(*ngrams(list(index) or ["-"])))
-    rows, sizes = rows[np.argsort(owners, kind="stable")], np.bincount(owners)
+    documents = [np.array([index.setdefault(w, len(index)) for w in words_of(t)], dtype=np.int32) for t in texts]
+    del texts
+    words = list(index) or ["-"]
+    parts = [_rows_of(words[i:i + WORDS]) for i in range(0, len(words), WORDS)]
+    rows, sizes = (np.concatenate(x) for x in zip(*parts))
     starts = np.cumsum(sizes) - sizes
+    spans = [(slice(i, i + len(n)), slice(starts[i], starts[i] + len(r))) for i, (r, n) in
+             zip(range(0, len(words), WORDS), parts)]
+    del parts, words, index
 
     seen = np.ones((2, BUCKETS))
     for label in (0, 1):
         own = [np.unique(d) for d, y in zip(documents, toxic) if y == label]
         per_word = np.bincount(np.concatenate(own), minlength=len(sizes))
-        seen[label] += np.bincount(rows, np.repeat(per_word, sizes), BUCKETS)
+        for some, grams in spans:
+            seen[label] += np.bincount(rows[grams], np.repeat(per_word[some], sizes[some]), BUCKETS)
     pull = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
 
     random = np.random.default_rng(seed)
@@ -109,7 +123,8 @@ def train(texts: list[str | None], toxic: np.ndarray, rounds: int = 12, rate: fl
     for turn in range(rounds):
         if turn:
             pull = table @ (softmax[:, 1] - softmax[:, 0])
-        scores = np.add.reduceat(pull[rows], starts) / sizes
+        scores = np.concatenate([np.add.reduceat(pull[rows[grams]], starts[some] - grams.start) / sizes[some]
+                                 for some, grams in spans])
         passages = [d[(at := strongest(scores[d])[0]):at + PASSAGE] for d in documents]
         order = random.permutation([i for i, p in enumerate(passages) if len(p)])
         for batch in np.array_split(order, max(1, len(order) // 128)):
@@ -165,4 +180,4 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     chosen = marked.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "is_toxic").limit(sample)
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .orderBy("doc_id", "is_toxic", "text").toPandas())
-    return train(rows["text"].tolist(), rows["is_toxic"].to_numpy())
+    return train(rows.pop("text").tolist(), rows["is_toxic"].to_numpy())

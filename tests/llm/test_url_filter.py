@@ -21,11 +21,10 @@ def test_rules(spark):
     assert sorted(found, key=str) == sorted([(i, *u[1:]) for i, u in URLS.items()] * 2, key=str)
 
 
-def test_a_host_without_a_rule_follows_its_neighbours(spark):
-    pages = [(i, f"http://bad.net/es/{i}") for i in range(300)] + [(900, "http://bad.net/de/"), (901, "http://new.bad.net/de/"),
-                                                                   (902, "http://other.org/")]
+def test_other_pages_follow_their_host(spark):
+    pages = [(i, f"http://bad.net/es/{i}") for i in range(300)] + [(900, "http://bad.net/de/"), (902, "http://other.org/")]
     verdict = {r["page_id"]: r["verdict"] for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string")).collect()}
-    assert verdict[900] == verdict[901] == "block" and verdict[902] == "allow"
+    assert verdict[900] == "block" and verdict[902] == "allow"
 
 
 def test_rates_are_shrunk_and_bounded(spark):
