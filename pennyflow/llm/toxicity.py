@@ -12,7 +12,7 @@ anew in each round.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -57,10 +57,10 @@ def ngrams(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield (value[inside] * np.uint32(0x9E3779B1)) % np.uint32(BUCKETS), owner[inside]
 
 
-def _rows_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Table rows of the n-grams of ``words``, word after word, and how many each has."""
+def _rows_of(words: list[str]) -> np.ndarray:
+    """Table rows of the n-grams of ``words``, word after word."""
     rows, owners = map(np.concatenate, zip(*ngrams(words)))
-    return rows[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
+    return rows[np.argsort(owners, kind="stable")]
 
 
 def word_scores(words: list[str], pull: np.ndarray) -> np.ndarray:
@@ -81,25 +81,36 @@ def strongest(scores: np.ndarray) -> tuple[int, float]:
     return int(sums.argmax()), float(sums.max()) / PASSAGE
 
 
-def train(texts: list[str | None], toxic: np.ndarray, rounds: int = 12, rate: float = 0.5, seed: int = 7) -> Model:
-    """Fit embeddings and softmax on whole labelled texts.
+def train(examples: Iterable[tuple[str | None, int]], rounds: int = 12, rate: float = 0.5, seed: int = 7) -> Model:
+    """Fit embeddings and softmax on whole texts and their labels, 0 or 1.
 
     The first passages are those whose n-grams are most over-represented in toxic texts.
     With one class only, or none, every text scores the share of toxic labels (none: 0).
+    Texts are read once and not kept.
     """
-    toxic = np.asarray(toxic, dtype=int)
-    if len(set(toxic.tolist())) < 2:
-        return Model(np.zeros(BUCKETS), 30.0 if toxic.any() else -30.0)
     index: dict[str, int] = {}
-    documents = [np.array([index.setdefault(w, len(index)) for w in words_of(t)], dtype=np.int32) for t in texts]
-    del texts
+    documents, labels = [], []
+    for text, label in examples:
+        documents.append(np.array([index.setdefault(w, len(index)) for w in words_of(text)], dtype=np.int32))
+        labels.append(int(label))
+    toxic = np.array(labels, dtype=int)
+    if len(set(labels)) < 2:
+        return Model(np.zeros(BUCKETS), 30.0 if toxic.any() else -30.0)
     words = list(index) or ["-"]
-    parts = [_rows_of(words[i:i + WORDS]) for i in range(0, len(words), WORDS)]
-    rows, sizes = (np.concatenate(x) for x in zip(*parts))
+    del index
+    bytes_of = np.array([len(w.encode("utf-8", "surrogatepass")) + 2 for w in words])
+    sizes = sum(np.maximum(bytes_of - n + 1, 0) for n in LENGTHS)
     starts = np.cumsum(sizes) - sizes
-    spans = [(slice(i, i + len(n)), slice(starts[i], starts[i] + len(r))) for i, (r, n) in
-             zip(range(0, len(words), WORDS), parts)]
-    del parts, words, index
+    rows = np.empty(int(sizes.sum()), np.uint32)
+    spans = []
+    words.reverse()
+    while words:
+        # Words go as their n-grams come, so that both are never there in full.
+        first, some = len(sizes) - len(words), words[:-WORDS - 1:-1]
+        del words[-WORDS:]
+        grams = slice(starts[first], starts[first] + sizes[first:first + len(some)].sum())
+        rows[grams] = _rows_of(some)
+        spans.append((slice(first, first + len(some)), grams))
 
     seen = np.ones((2, BUCKETS))
     for label in (0, 1):
@@ -178,6 +189,5 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("is_toxic"))
     chosen = marked.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "is_toxic").limit(sample)
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .orderBy("doc_id", "is_toxic", "text").toPandas())
-    return train(rows.pop("text").tolist(), rows["is_toxic"].to_numpy())
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "is_toxic", "text")
+    return train((r["text"], r["is_toxic"]) for r in rows.select("text", "is_toxic").toLocalIterator())

@@ -18,7 +18,7 @@ def test_held_out_documents(spark):
 def test_misspelt_words_odd_rows_and_one_class(spark):
     # Made-up texts for the test: one word marks the toxic ones.
     texts = [f"plain words number {i} about the weather and food" + (" you horrible person" if i % 4 == 0 else "") for i in range(400)]
-    model = toxicity.train(texts, np.arange(400) % 4 == 0)
+    model = toxicity.train((t, i % 4 == 0) for i, t in enumerate(texts))
     rows = [(1, "such a horrrible thing"), (2, "plain words about food"), (3, None), (4, ""), (4, ""), (None, "horrible " * 5000)]
     frame = spark.createDataFrame([(*r, 7.0) for r in rows], "doc_id long, text string, score double")
     scores = [(r["row"]["doc_id"], r["score"]) for r in toxicity.score(frame, model).collect()]
@@ -26,6 +26,6 @@ def test_misspelt_words_odd_rows_and_one_class(spark):
     by = dict(scores)
     assert by[1] > 0.5 > by[2] and by[None] > 0.5 and by[3] == by[4]
     for toxic in ([], [0, 0], [1, 1]):
-        only = toxicity.train(["a b"] * len(toxic), np.array(toxic, dtype=int))
+        only = toxicity.train(("a b", label) for label in toxic)
         assert (only.bias > 0) == any(toxic)
     assert toxicity.score(frame.limit(0), model).count() == 0
