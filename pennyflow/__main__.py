@@ -10,14 +10,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pennyflow.plans import fraud_jobs, ingest_jobs, ledger_jobs, legacy_jobs, review_jobs, stream_jobs
+from pennyflow.plans import fraud_jobs, ingest_jobs, insight_jobs, ledger_jobs, legacy_jobs, review_jobs, stream_jobs
 from pennyflow.session import build_session
 
 
 def jobs() -> dict:
     """Public (spark, folder) jobs of the plans modules, by name."""
     found = {}
-    for module in (ingest_jobs, ledger_jobs, fraud_jobs, legacy_jobs, review_jobs, stream_jobs):
+    for module in (ingest_jobs, ledger_jobs, fraud_jobs, insight_jobs, legacy_jobs, review_jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "folder"] and "target" not in params and "ledger" not in params:

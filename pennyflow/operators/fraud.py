@@ -169,13 +169,17 @@ def sessions(clean: DataFrame, key: str = "card_last4", gap: str = "30 minutes",
         F.countDistinct("_merchant").alias("merchants"))
 
 
-def latest_labels(reports: DataFrame, ledger: DataFrame) -> DataFrame:
-    """(id, label): the trimmed, lower-cased verdict of each stored transaction's
+def report_labels(reports: DataFrame) -> DataFrame:
+    """(id, label): the trimmed, lower-cased verdict of each reported transaction's
     latest report (largest reported_at, then report_id)."""
     latest = reports.groupBy("txn_id").agg(
         F.max(F.struct("reported_at", "report_id", "verdict")).alias("_r"))
-    labels = latest.select(F.col("txn_id").alias("id"), F.lower(F.trim(F.col("_r.verdict"))).alias("label"))
-    return labels.join(ledger.select("id"), "id", "left_semi")
+    return latest.select(F.col("txn_id").alias("id"), F.lower(F.trim(F.col("_r.verdict"))).alias("label"))
+
+
+def latest_labels(reports: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The labels of :func:`report_labels` whose transaction is stored."""
+    return report_labels(reports).join(ledger.select("id"), "id", "left_semi")
 
 
 def rule_quality(alerts: DataFrame, labels: DataFrame) -> DataFrame:
