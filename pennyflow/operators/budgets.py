@@ -45,27 +45,35 @@ def budget_status(categorized: DataFrame, budgets: DataFrame) -> DataFrame:
                          _status(amount, F.col("budget")).alias("status"))
 
 
+def _reaches(spent: F.Column) -> F.Column:
+    """Whether ``spent`` is at the row's ``threshold`` of its ``budget``."""
+    warning = spent >= F.col("budget") * F.lit(WARNING_SHARE).cast("decimal(2,1)")
+    return F.when(F.col("threshold") == "over", spent > F.col("budget")).otherwise(warning)
+
+
 def threshold_crossings(categorized: DataFrame, budgets: DataFrame) -> DataFrame:
     """The first transaction after which each budget reaches warning, and over.
 
-    The running total per budget is a blocked prefix sum: per-day totals are
-    carried forward over the (at most 31) days of the month, and the running
-    sum inside a day is a window partitioned by budget and day.  The first
-    crossing per budget is a grouped ``min`` over (ts, id), combined map-side.
+    Day totals, not transactions, meet the budgets.  They tell on which days a level can
+    have been reached first: refunds aside, the day's spending is enough for it, and no
+    earlier day ended at the level.  Only the transactions of those days are added up one
+    by one.
     """
-    rows = _counted(categorized).join(distinct_budgets(budgets), BUDGET_KEYS).withColumn("_day", utc_day(F.col("ts")))
-    day_totals = rows.groupBy(*BUDGET_KEYS, "_day").agg(F.sum("amount").alias("_day_total"))
-    before = day_totals.select(*BUDGET_KEYS, "_day", F.coalesce(F.sum("_day_total").over(
-        Window.partitionBy(*BUDGET_KEYS).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_before"))
-    inside = Window.partitionBy(*BUDGET_KEYS, "_day").orderBy("ts", "id").rowsBetween(
-        Window.unboundedPreceding, 0)
-    running = rows.withColumn("_inside", F.sum("amount").over(inside)).join(before, [*BUDGET_KEYS, "_day"])
-    running = running.withColumn("spent_after", (F.col("_before") + F.col("_inside")).cast("decimal(28,2)"))
-    warning = F.col("spent_after") >= F.col("budget") * F.lit(WARNING_SHARE).cast("decimal(2,1)")
-    over = F.col("spent_after") > F.col("budget")
-    levels = running.select(*BUDGET_KEYS, "ts", "id", "spent_after", F.explode(F.array(
-        F.when(warning, F.lit("warning")), F.when(over, F.lit("over")))).alias("threshold"))
-    first = levels.filter(F.col("threshold").isNotNull()).groupBy(*BUDGET_KEYS, "threshold").agg(
-        F.min(F.struct("ts", "id", "spent_after")).alias("_first"))
+    rows = _counted(categorized).withColumn("_day", utc_day(F.col("ts")))
+    days = (rows.groupBy(*BUDGET_KEYS, "_day").agg(F.sum("amount").alias("_total"),
+                                                   F.sum(F.greatest("amount", F.lit(0))).alias("_most"))
+            .join(distinct_budgets(budgets), BUDGET_KEYS)
+            .withColumn("threshold", F.explode(F.array(F.lit("warning"), F.lit("over")))))
+    earlier = (Window.partitionBy(*BUDGET_KEYS, "threshold").orderBy("_day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    days = days.withColumn("_done", F.coalesce(F.max(_reaches(F.col("_before") + F.col("_total"))).over(earlier), F.lit(False)))
+    open_days = (days.filter(~F.col("_done") & _reaches(F.col("_before") + F.col("_most")))
+                 .select(*BUDGET_KEYS, "_day", "threshold", "budget", "_before"))
+    inside = (Window.partitionBy(*BUDGET_KEYS, "_day", "threshold").orderBy("ts", "id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    spent = (F.col("_before") + F.sum("amount").over(inside)).cast("decimal(28,2)")
+    reached = (rows.join(open_days, [*BUDGET_KEYS, "_day"]).withColumn("spent_after", spent)
+               .filter(_reaches(F.col("spent_after"))))
+    first = reached.groupBy(*BUDGET_KEYS, "threshold").agg(F.min(F.struct("ts", "id", "spent_after")).alias("_first"))
     return first.select(*BUDGET_KEYS, "threshold", "_first.id", "_first.ts", "_first.spent_after")

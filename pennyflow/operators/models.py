@@ -84,6 +84,8 @@ def fraud_scores(features: DataFrame, labels: DataFrame, folds: int = 3) -> Data
     parts = []
     for k in range(folds):
         if len({r["_label"] for r in counts if r["_fold"] != k}) < 2:
+            # The other folds hold one class only, so no model can tell: an uninformed score.
+            parts.append(labelled.filter(F.col("_fold") == k).select("id", F.lit(0.5).alias("fraud_score")))
             continue
         train = labelled.filter(F.col("_fold") != k)
         held = labelled.filter(F.col("_fold") == k)
@@ -93,10 +95,7 @@ def fraud_scores(features: DataFrame, labels: DataFrame, folds: int = 3) -> Data
     scored = _fraud_probability(full, unlabelled)
     for part in parts:
         scored = scored.unionByName(part)
-    # A fold whose training part holds one class only has no held-out model;
-    # its labelled rows get the uninformed score.
-    unscored = labelled.join(scored.select("id"), "id", "left_anti")
-    return scored.unionByName(unscored.select("id", F.lit(0.5).alias("fraud_score")))
+    return scored
 
 
 def spending_vectors(categorized: DataFrame, currency: str = "GBP", key: str = "card_last4") -> DataFrame:

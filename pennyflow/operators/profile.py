@@ -12,12 +12,13 @@ from pennyflow.operators.enrich import clean_text
 def column_profile(ledger: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct non-null values and untidy values.
 
-    One pass computes every count; distinct counts share the aggregation.
+    One pass computes every count; distinct counts share the aggregation.  Raw records are
+    long, so their digests are counted instead.
     """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in schemas.LEDGER_COLUMNS:
         aggs.append(F.count(F.col(c)).alias(f"{c}__filled"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"{c}__distinct"))
+        aggs.append(F.countDistinct(F.unhex(F.sha2(c, 256)) if c == "raw" else F.col(c)).alias(f"{c}__distinct"))
         if c in schemas.TEXT_COLUMNS:
             changed = F.col(c).isNotNull() & ~clean_text(c).eqNullSafe(F.col(c))
             aggs.append(F.count(F.when(changed, 1)).alias(f"{c}__untidy"))
