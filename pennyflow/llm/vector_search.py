@@ -1,7 +1,7 @@
 """Approximate nearest neighbours with an inverted multi-index.
 
 Vectors are cut into two halves, and each half has its own codebook.  A pair of codewords
-is a cell, so a few dozen codewords give a thousand cells.  A query visits cells in the
+is a cell, so a few dozen codewords give thousands of cells.  A query visits cells in the
 order of the summed distances of its halves to the two codewords, until the cells visited
 hold a given share of all vectors.  Their vectors are then compared exactly.
 
@@ -18,14 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennyflow.llm.common import checkpointed
+from pennyflow.llm.common import checkpointed, partitions
 
 #: Codewords of each half, and the most vectors that the codebooks are fitted on.
-CODEWORDS, SAMPLE = 32, 20_000
+CODEWORDS, SAMPLE = 64, 20_000
 #: Share of all vectors that a query is compared with, and the least number of them.
-SHARE, LEAST = 0.5, 2_000
-#: Most vectors, and most queries, of one cell that a task holds at once.
-BLOCK = 4096
+SHARE, LEAST = 0.4, 2_000
+#: Vectors and queries that a task holds at once, and queries that it compares together.
+VECTORS, QUERIES, TOGETHER = 16_384, 8_192, 256
 
 
 def codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
@@ -82,6 +82,34 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.array(column.tolist(), dtype=np.float64)
 
 
+def closest(here: pd.DataFrame, there: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` stored vectors of ``here`` that are nearest to each query of ``there``.
+
+    A query's ``cells`` are compared by a matrix product.  Its rounding can swap close
+    neighbours, so distances are computed exactly for all that may be among the nearest.
+    """
+    here = here.sort_values("cell", kind="stable")
+    x, ids = _matrix(here["embedding"]), here["ids"].to_numpy()
+    first, lengths = here["ids"].str[0].to_numpy(), (x ** 2).sum(axis=1)
+    cells, starts = np.unique(here["cell"], return_index=True)
+    found = []
+    for at in range(0, len(there), TOGETHER):
+        some = there.iloc[at:at + TOGETHER]
+        q = _matrix(some["embedding"])
+        asked = np.stack([np.isin(cells, c) for c in some["cells"]])
+        far = np.full((len(q), len(x)), np.inf)
+        for asks, start, end in zip(asked.T, starts, [*starts[1:], len(x)]):
+            far[asks, start:end] = lengths[start:end] - 2 * q[asks] @ x[start:end].T
+        rounding = 1e-9 * (lengths.max() + (q ** 2).sum(axis=1))
+        last = min(k, len(x)) - 1
+        limits = np.partition(far, last, axis=1)[:, last] + rounding
+        for query, vector, row, limit in zip(some["asker"], q, far, limits):
+            near = np.flatnonzero(~(row > limit))
+            exact = np.sqrt(((x[near] - vector) ** 2).sum(axis=1))
+            found += [(query, exact[i], ids[near[i]]) for i in np.lexsort((first[near], exact))[:k]]
+    return pd.DataFrame(found, columns=["asker", "score", "ids"])
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = SHARE) -> DataFrame:
     """The ``k`` nearest vectors found for each query, by Euclidean distance.
 
@@ -116,45 +144,50 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
         sizes[cell] = count
     wanted = max(LEAST, int(share * sizes.sum()))
 
-    def cells_for(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            x = _matrix(batch)
-            first = ((x[:, None, :half] - books[0]) ** 2).sum(axis=2)
-            second = ((x[:, None, half:] - books[1]) ** 2).sum(axis=2)
-            yield pd.Series([cells_by_distance(a, b, sizes, wanted) for a, b in zip(first, second)])
-
-    probes = checkpointed(asked.select("embedding").distinct().withColumn("cells", F.pandas_udf(cells_for, "array<int>")("embedding")))
-    probed = np.zeros_like(sizes)
-    for cell, count in probes.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect():
-        probed[cell] = count
+    # Cells lie side by side on a line that is cut into even blocks.  A cell that reaches into
+    # several blocks is dealt out among them.
+    block = int(min(VECTORS, max(256, sizes.sum() // partitions(vectors))))
+    ends = np.cumsum(sizes)
+    first_block = (ends - sizes) // block
+    spread = np.maximum(ends - 1, 0) // block - first_block + 1
 
-    # A large cell is cut into blocks of vectors and blocks of queries; every pair of blocks meets.
-    blocks = F.array(*[F.lit(int(-(-n // BLOCK))) for n in sizes]), F.array(*[F.lit(int(-(-n // BLOCK))) for n in probed])
+    @F.pandas_udf("long")
+    def block_of(cell: pd.Series, draw: pd.Series) -> pd.Series:
+        return pd.Series(first_block[cell] + draw.to_numpy() % spread[cell])
 
-    def place(rows: DataFrame, own: int) -> DataFrame:
-        mine, other = F.get(blocks[own], F.col("cell")), F.get(blocks[1 - own], F.col("cell"))
-        rows = (rows.where(other > 0).withColumn("own", F.pmod(F.xxhash64("embedding"), mine).cast("int"))
-                .withColumn("other", F.explode(F.sequence(F.lit(0), other - 1))))
-        return rows.withColumnsRenamed({"own": ("v", "q")[own], "other": ("q", "v")[own]})
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for asker, vector in zip(batch["asker"], batch["embedding"]):
+                x = np.array(vector, dtype=np.float64)
+                cells = np.array(cells_by_distance(((x[:half] - books[0]) ** 2).sum(axis=1),
+                                                   ((x[half:] - books[1]) ** 2).sum(axis=1), sizes, wanted))
+                cells = np.sort(cells)
+                many = spread[cells]
+                blocks = np.repeat(first_block[cells] - np.cumsum(many) + many, many) + np.arange(many.sum())
+                visited, starts = np.unique(blocks, return_index=True)
+                yield pd.DataFrame({"asker": asker, "embedding": [vector] * len(visited), "block": visited,
+                                    "cells": np.split(np.repeat(cells, many), starts[1:])})
+
+    vector_type = stored.schema["embedding"].dataType.simpleString()
+    askers = checkpointed(asked.groupBy("embedding").agg(F.min("vec_id").alias("asker"))
+                          .repartition(partitions(vectors), "asker"))
+    # Many queries are cut into parts too; every part meets each block that it visits.
+    parts = max(1, -(-askers.count() // QUERIES))
+    probes = (askers.mapInPandas(probe, f"asker long, embedding {vector_type}, block long, cells array<int>")
+              .withColumn("part", F.pmod(F.xxhash64("asker"), F.lit(parts))))
+    blocks = (entries.withColumn("block", block_of("cell", F.xxhash64("embedding")))
+              .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))))
 
     def compare(_, here: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(here) and len(there):
-            x, first = _matrix(here["embedding"]), here["ids"].str[0].to_numpy()
-            for query, q in zip(there["embedding"], _matrix(there["embedding"])):
-                far = np.sqrt(((x - q) ** 2).sum(axis=1))
-                close = np.flatnonzero(far <= np.partition(far, k)[k]) if len(far) > k + 1 else np.arange(len(far))
-                close = close[np.lexsort((first[close], far[close]))][:k + 1]
-                found += [(query, far[i], here["ids"].iat[i]) for i in close]
-        return pd.DataFrame(found, columns=["embedding", "score", "ids"])
-
-    pairs = (place(entries, 0).groupBy("cell", "v", "q")
-             .cogroup(place(probes.select("embedding", F.explode("cells").alias("cell")), 1).groupBy("cell", "v", "q"))
-             .applyInPandas(compare, f"embedding {stored.schema['embedding'].dataType.simpleString()}, score double, ids array<long>"))
-    best = Window.partitionBy("embedding").orderBy("score", "vec_id")
-    found = (pairs.select("embedding", "score", F.explode("ids").alias("vec_id"))
+        return closest(here, there, k + 1) if len(here) and len(there) else pd.DataFrame(columns=["asker", "score", "ids"])
+
+    pairs = (blocks.groupBy("block", "part").cogroup(probes.groupBy("block", "part"))
+             .applyInPandas(compare, "asker long, score double, ids array<long>"))
+    best = Window.partitionBy("asker").orderBy("score", "vec_id")
+    found = (pairs.select("asker", "score", F.explode("ids").alias("vec_id"))
              .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1))
     ranks = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (asked.withColumnRenamed("vec_id", "query_id").join(found, "embedding").where("query_id <> vec_id")
+    return (asked.join(askers, "embedding").select(F.col("vec_id").alias("query_id"), "asker")
+            .join(found, "asker").where("query_id <> vec_id")
             .withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -16,9 +16,8 @@ def exact(vectors, query, k):
 def test_recall(spark):
     table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
     vectors = [(r["vec_id"], np.array(r["embedding"], float)) for r in table.collect() if r["embedding"]]
-    vectors = vectors * 1
     found = {}
-    for r in nearest(table, table.where("vec_id % 100 = 0"), share=0.5).collect():
+    for r in nearest(table, table.where("vec_id % 100 = 0")).collect():
         found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
     hits = []
     for query, rows in found.items():
