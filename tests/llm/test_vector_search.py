@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 
+from pennyflow.llm import vector_search
 from pennyflow.llm.vector_search import nearest
 
 
@@ -27,6 +28,17 @@ def test_recall(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_recall_when_only_a_share_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAST", 1)
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
+    vectors = [(r["vec_id"], np.array(r["embedding"], float)) for r in table.collect() if r["embedding"]]
+    found = {}
+    for r in nearest(table, table.where("vec_id % 10 = 0")).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    recall = np.mean([len({i for i, _ in exact(vectors, query, 10)} & ids) / 10 for query, ids in found.items()])
+    assert 0.9 <= recall < 1, recall
+
+
 def test_copies_ties_and_odd_rows(spark):
     rows = [(i, [1.0, 0.0, 0.0, 1.0]) for i in range(40)] + [(i, [float(i), 1.0, 2.0, 3.0]) for i in range(50, 56)]
     odd = [(60, None), (61, [0.0] * 4), (62, [1.0, None, 0.0, 0.0]), (63, [float("nan"), 1.0, 1.0, 1.0]),
