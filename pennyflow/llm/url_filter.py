@@ -1,7 +1,8 @@
 """URL filtering by rules and by host reputation.
 
-Pages that a rule decides serve as labelled outcomes.  A host's share of blocked pages
-is shrunk towards that of its registered domain, the domain's towards its suffix's, and
+Pages that a rule blocks count as bad and all others as good, also those without a rule:
+most rules can only block, so they alone would make every host look bad.  A host's share of
+bad pages is shrunk towards that of its registered domain, the domain's towards its suffix's, and
 the suffix's towards the overall share.  How strongly is estimated from how much the
 shares differ at each level (a beta-binomial prior).  A host without a rule is blocked
 when even the low end of its estimated share is above the limit.
@@ -117,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, limit: float = 0
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = split.select("*", deciding_rule(F.col("host"), F.col("path"), rules, lambda r: r.host + r.path).alias("rule"),
                           deciding_rule(F.col("host"), F.col("path"), rules, lambda r: r.verdict).alias("ruled"))
-    bad = F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "block").cast("int"))
+    bad = F.coalesce(F.col("ruled") == "block", F.lit(False)).cast("int")
     known = checkpointed(host_reputation(judged.select("host", bad.alias("bad"))))
     own = F.when(F.col("low") > limit, "block").otherwise("allow")
     return (judged.join(known, "host")

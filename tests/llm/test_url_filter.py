@@ -27,6 +27,12 @@ def test_other_pages_follow_their_host(spark):
     assert verdict[900] == "block" and verdict[902] == "allow"
 
 
+def test_some_blocked_pages_do_not_block_their_host(spark):
+    pages = [(i, f"http://news{i % 3}.net/{'fr' if i % 5 == 0 else 'en'}/{i}") for i in range(300)]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string")).collect()
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == set(range(0, 300, 5))
+
+
 def test_rates_are_shrunk_and_bounded(spark):
     rows = [("a.x.com", 1)] * 50 + [("b.x.com", 1)] + [("c.y.com", 0)] * 50 + [("d.y.com", 1)] + [("e.z.com", None)]
     found = {r["host"]: r for r in host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
