@@ -54,13 +54,58 @@ LABELLED = np.array([
     (8, 0.0, 45, 0.0, 50, 0.0, 0, 1),
     (7, 0.0, 2, 1.0, 95, 0.0, 0, 1),
     (30, 0.0, 0, 0.0, 0, 0.0, 0, 1),
+    (3, 0.0, 2, 1.0, 80, 0.0, 0, 1),
+    (5, 0.0, 1, 1.0, 3, 0.0, 0, 1),
+    (3, 0.0, 5, 0.0, 60, 0.0, 0, 1),
+    (2, 0.0, 60, 0.0, 45, 0.0, 0, 1),
+    (1, 0.0, 35, 0.0, 2, 0.0, 0, 1),
+    (2, 0.0, 1, 0.0, 3, 0.0, 0, 1),
+    (3, 0.0, 2, 0.0, 40, 0.0, 0, 1),
+    (5, 0.0, 50, 0.0, 0, 0.0, 0, 1),
+    (4, 0.0, 70, 0.0, 2, 1.0, 0, 1),
+    (6, 0.0, 0, 0.0, 30, 0.0, 0, 1),
+    (2, 0.0, 0, 0.0, 4, 0.0, 0, 1),
+    (3, 1.0, 66, 0.0, 38, 0.0, 0, 1),
+    (4, 1.0, 25, 0.0, 50, 0.1, 0, 1),
+    (80, 0.0, 5, 1.0, 40, 0.0, 0, 1),
+    (40, 0.0, 9, 0.0, 3, 1.0, 0, 1),
+    (30, 0.0, 2, 1.0, 3, 1.0, 0, 1),
+    (10, 0.0, 2, 1.0, 3, 1.0, 0, 1),
+    (12, 0.0, 1, 1.0, 1, 1.0, 0, 1),
+    (25, 0.0, 1, 1.0, 2, 1.0, 0, 1),
+    (60, 0.0, 2, 1.0, 1, 1.0, 0, 1),
+    (90, 0.0, 4, 1.0, 6, 1.0, 0, 1),
+    (12, 0.0, 30, 0.0, 2, 1.0, 0, 1),
+    (12, 0.0, 6, 1.0, 50, 0.0, 0, 1),
+    (5, 0.0, 8, 1.0, 60, 0.0, 0, 1),
+    (4, 0.0, 20, 0.0, 3, 1.0, 0, 1),
+    (2, 0.0, 12, 0.0, 1, 1.0, 0, 1),
+    (3, 0.0, 2, 0.0, 4, 1.0, 0, 1),
+    (40, 0.0, 12, 0.4, 30, 0.0, 0, 1),
+    (5, 0.0, 20, 0.3, 40, 0.0, 0, 1),
+    (15, 0.0, 10, 0.5, 0, 0.0, 0, 1),
+    (2, 0.0, 30, 0.6, 25, 0.0, 0, 1),
+    (3, 0.0, 2, 1.0, 2, 0.0, 0, 1),
+    (2, 0.0, 1, 1.0, 4, 0.0, 0, 1),
+    (6, 0.0, 1, 1.0, 1, 0.0, 0, 1),
+    (2, 0.0, 2, 1.0, 1, 1.0, 0, 0),
+    (3, 0.0, 1, 1.0, 2, 1.0, 0, 0),
+    (1, 1.0, 2, 1.0, 2, 0.0, 0, 0),
+    (2, 1.0, 1, 1.0, 60, 0.0, 0, 0),
+    (1, 1.0, 3, 1.0, 90, 0.0, 0, 0),
+    (2, 1.0, 1, 1.0, 15, 0.0, 0, 0),
+    (1, 1.0, 12, 0.0, 2, 1.0, 0, 0),
+    (1, 1.0, 60, 0.0, 0, 0.0, 0, 0),
+    (2, 1.0, 40, 0.0, 1, 1.0, 0, 0),
+    (3, 1.0, 80, 0.0, 2, 1.0, 0, 0),
+    (1, 1.0, 120, 0.0, 4, 0.0, 0, 0),
+    (2, 1.0, 2, 0.0, 1, 1.0, 0, 0),
     (3, 1.0, 2, 1.0, 4, 1.0, 0, 0),
     (2, 1.0, 0, 0.0, 3, 1.0, 0, 0),
     (6, 0.8, 50, 0.0, 5, 0.9, 0, 0),
     (12, 0.7, 4, 1.0, 8, 0.6, 0, 0),
     (25, 0.8, 3, 1.0, 20, 0.9, 0, 0),
     (5, 0.0, 3, 1.0, 4, 1.0, 0, 0),
-    (4, 0.0, 2, 1.0, 3, 0.0, 0, 0),
     (6, 0.0, 4, 0.5, 0, 0.0, 0, 0),
 ])
 

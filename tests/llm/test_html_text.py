@@ -1,6 +1,6 @@
 """Main text of small made-up pages."""
 
-from pennyflow.llm.html_text import LABELLED, decide, extract_text, grow
+from pennyflow.llm.html_text import LABELLED, decide, extract_text, grow, main_text
 
 PAGE = """<!doctype html><html><head><title>Site</title><style>p{}</style><script>var a = "</p>";</script></head><body>
 <header><h1>Site name</h1></header><nav><ul><li><a href="/">Home</a></li><li><a href="/a">About us</a></li></ul></nav>
@@ -25,3 +25,22 @@ def test_pages(spark):
     assert texts[1] == TEXT and texts[2] == texts[3] == texts[4] == ""
     assert texts[5] == " ".join(["word"] * 50000)
     assert extract_text(pages.limit(0)).count() == 0
+
+
+NAV = "<nav><a href='/'>Home</a></nav>"
+TITLE, REST = "<h1>Big title</h1>", "<p>" + "word " * 30 + "</p><h2>Short one</h2><ul><li>One</li><li>Two</li></ul><p>" + "more " * 20 + "</p><p>The end.</p>"
+BESIDE = "<div class='sidebar'><h3>Popular</h3><p>Another story</p></div><div id='comments'><article>Nice!</article></div>"
+WHOLE = "\n\n".join(["Big title", " ".join(["word"] * 30), "Short one", "One", "Two", " ".join(["more"] * 20), "The end."])
+
+
+def test_short_blocks_stay_without_an_article_element():
+    assert main_text(f"{NAV}<div>{TITLE}{REST}</div>{BESIDE}", grow(LABELLED)) == WHOLE
+
+    menu = "<div><a href='/'>Home</a></div><div><a href='/a'>About us</a></div>"
+    assert main_text(f"{menu}<div>{TITLE}<div>By Ann</div>{REST}</div>{menu}", grow(LABELLED)) == WHOLE.replace("title", "title\n\nBy Ann")
+
+
+def test_long_text_between_links_stays():
+    for words in (12, 40, 120):
+        text = " ".join(["word"] * words)
+        assert main_text(f"<div><a>Home</a></div><p>{text}</p><div><a>More</a></div>", grow(LABELLED)) == text
