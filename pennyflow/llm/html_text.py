@@ -9,6 +9,7 @@ labelled blocks.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -117,28 +118,42 @@ SECTIONS = {"article", "main", "section", "div", "nav", "header", "footer", "asi
 BLOCKS = SECTIONS | {"html", "head", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th",
                      "caption", "figcaption", "blockquote", "pre", "hr", "address", "summary", "legend", "option"}
 #: Section elements, and words in a class or id, that mark what is not the article.
-ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu"}
+ASIDE = {"nav", "footer", "aside", "dialog", "menu"}
 ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "sponsored", "promo", "cookie", "cookies",
                "consent", "notice", "popup", "modal", "sidebar", "comment", "comments", "replies", "disqus", "menu", "nav",
                "navbar", "navigation", "breadcrumb", "breadcrumbs", "pagination", "footer", "header", "masthead", "share",
                "sharing", "social", "related", "recommended", "newsletter", "subscribe", "subscription", "widget", "login"}
+#: Those of the words that also describe the layout of a wrapper around the whole page.
+LAYOUT_NAMES = {"banner", "sidebar", "menu", "nav", "navbar", "navigation", "footer", "header", "masthead", "widget"}
+#: Words beside them that tell the state of a page (has-sidebar, comments-open), and those that make a header the article's.
+STATES = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled"}
+ARTICLE_NAMES = {"entry", "post", "article", "story"}
+#: Elements that prose stands in.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "article", "main"}
 
 
 class Blocks(HTMLParser):
-    """Collects the blocks of a page: text, words, linked words and section."""
+    """Collects the blocks of a page: text, words, linked words and section.
+
+    A form, or a layout word in a class, may mark a part beside the article or a wrapper
+    around the whole page.  Such sections are kept as doubts until the page is read.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
         self.linked, self.in_link, self.silent = 0, False, ""
-        self.sections: list[tuple[str, int]] = []
+        self.sections: list[tuple[str, int, tuple[tuple[str, int], ...]]] = []
+        self.doubts: list[tuple[tuple[str, int], ...]] = []
+        self.opened, self.prose = 0, set()
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            section = self.sections[-1][1] if self.sections else 0
+            _, section, doubts = self.sections[-1] if self.sections else ("", 0, ())
             self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), section))
+            self.doubts.append(doubts)
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -153,16 +168,43 @@ class Blocks(HTMLParser):
         elif tag in BLOCKS:
             self.end_block()
             if tag in SECTIONS:
-                self.sections.append((tag, self.section(tag, attrs)))
-
-    def section(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        around = self.sections[-1][1] if self.sections else 0
-        names = {n for key, value in attrs if key in ("class", "id", "role") for n in re.split(r"[^a-z]+", (value or "").lower())}
+                self.sections.append((tag, *self.section(tag, attrs)))
+            if tag in PROSE and self.sections:
+                self.prose.update(self.sections[-1][2])
+
+    def section(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, tuple[tuple[str, int], ...]]:
+        """Mark of a section that begins, and the doubtful sections that hold it, itself included."""
+        _, around, doubts = self.sections[-1] if self.sections else ("", 0, ())
+        names = set()
+        for name in (n for key, value in attrs if key in ("class", "id", "role") for n in (value or "").lower().split()):
+            words = set(re.split(r"[^a-z]+", name))
+            if not words & STATES:
+                names |= words - {"header"} if around > 0 or tag == "article" or words & ARTICLE_NAMES else words
+        names &= ASIDE_NAMES
         if tag == "main":
-            return 1
-        if around < 0 or tag in ASIDE or names & ASIDE_NAMES or tag == "header" and not around:
-            return -1
-        return 1 if tag == "article" else around
+            return 1, ()
+        if around < 0 or tag in ASIDE or names - LAYOUT_NAMES or tag == "header" and not around:
+            return -1, doubts
+        if tag == "article":
+            around, doubts = 1, tuple(d for d in doubts if d[0] != "form")
+        if names or tag == "form":
+            self.opened += 1
+            doubts += ((tag, self.opened),)
+        return around, doubts
+
+    def settled(self) -> list[tuple[str, int, int, int]]:
+        """The blocks, with doubtful sections marked as boilerplate unless they wrap the page.
+
+        A wrapper holds most words of the article, or of all unmarked text if there is no article.
+        """
+        best = max((b[3] for b in self.blocks), default=-1)
+        held, total = Counter(), 0
+        for (_, words, linked, section), doubts in zip(self.blocks, self.doubts):
+            if section == best:
+                total += words - linked
+                held.update(dict.fromkeys(doubts, words - linked))
+        wrappers = {d for d in self.prose if held[d] * 2 > total}
+        return [block if wrappers.issuperset(doubts) else (*block[:3], -1) for block, doubts in zip(self.blocks, self.doubts)]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in SILENT:
@@ -176,7 +218,7 @@ class Blocks(HTMLParser):
             self.in_link = False
         elif tag in BLOCKS:
             self.end_block()
-            if any(tag == name for name, _ in self.sections):
+            if any(tag == section[0] for section in self.sections):
                 while self.sections.pop()[0] != tag:
                     pass
 
@@ -197,7 +239,7 @@ def blocks_of(html: str | None) -> list[tuple[str, int, int, int]]:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.settled()
 
 
 def features(blocks: list[tuple[str, int, int, int]]) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Main text of small made-up pages."""
 
+import pytest
+
 from pennyflow.llm.html_text import LABELLED, decide, extract_text, grow, main_text
 
 PAGE = """<!doctype html><html><head><title>Site</title><style>p{}</style><script>var a = "</p>";</script></head><body>
@@ -44,3 +46,10 @@ def test_long_text_between_links_stays():
     for words in (12, 40, 120):
         text = " ".join(["word"] * words)
         assert main_text(f"<div><a>Home</a></div><p>{text}</p><div><a>More</a></div>", grow(LABELLED)) == text
+
+
+@pytest.mark.parametrize("wrapper", ["div class='site has-sidebar'", "div class='sidebar-right'", "form id='page'"])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_a_wrapper_around_the_page_is_not_boilerplate(wrapper, holder):
+    page = f"<{wrapper}>{NAV}<{holder}><div class='entry-header'>{TITLE}</div>{REST}</{holder}>{BESIDE}</{wrapper.split()[0]}>"
+    assert main_text(page, grow(LABELLED)) == WHOLE
