@@ -13,6 +13,9 @@ hash.  Equal passages have equal anchors at the same place.
    common extension of two suffixes, so a comparison in the mergesort takes a few steps
    whatever the length.  Neighbours with a long enough extension on both sides share a
    passage, and their bytes are compared to rule out a collision of hashes.
+   A string with very many surroundings would be too much for one task.  The passages
+   that hold it are dealt out by their own hashes instead, and of each passage a task
+   sends only the smallest document that it knows.
 4. Each document collects what was found around its anchors.
 """
 
@@ -32,11 +35,14 @@ LENGTH, GRAM = 50, 20
 #: Most bytes before an anchor in a passage that holds it, and bytes of the surroundings.
 BEFORE = LENGTH - GRAM
 AROUND = BEFORE + LENGTH
+#: Most different surroundings of one string that are put in order by one task.
+FREQUENT = 50_000
 #: Bytes of a text that are looked at together.
 PART = 1 << 20
 
 HIT = np.dtype([("doc", "<i8"), ("around", "<u8"), ("low", "i1"), ("high", "i1")])
 ASKED = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("around", "<u8"), ("left", "u1"), ("right", "u1"), ("text", "u1", AROUND)])
+PASSAGE = np.dtype([("hash", "<u8"), ("check", "<u8"), ("doc", "<i8"), ("around", "<u8"), ("left", "u1")])
 
 _random = np.random.default_rng(20240229)
 #: A random number for every byte value and for the end of a text, and two odd multipliers with their inverses.
@@ -124,12 +130,13 @@ def _first_of_runs(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
-def compare_surroundings(gram: np.ndarray, around: np.ndarray, doc: np.ndarray) -> np.ndarray:
+def compare_surroundings(gram: np.ndarray, around: np.ndarray, doc: np.ndarray, frequent: int = FREQUENT) -> np.ndarray:
     """What is known from hashes alone, as :data:`HIT` rows.
 
     Surroundings that a smaller document has too are repeated in full.  Of each of the
     others that share their string with other surroundings, the first document gets a row
-    with an empty range: its bytes are needed.
+    with an empty range: its bytes are needed.  The range starts at 1 if the string has more
+    than ``frequent`` surroundings, else at 0.
     """
     order = np.lexsort((doc, around, gram))
     gram, around, doc = gram[order], around[order], doc[order]
@@ -140,7 +147,7 @@ def compare_surroundings(gram: np.ndarray, around: np.ndarray, doc: np.ndarray)
     rows = np.zeros(int((repeated | asked).sum()), HIT)
     kept = repeated | asked
     rows["doc"], rows["around"] = doc[kept], around[kept]
-    rows["low"], rows["high"] = np.where(repeated, -BEFORE, 0)[kept], np.where(repeated, LENGTH, 0)[kept]
+    rows["low"], rows["high"] = np.where(repeated, -BEFORE, kinds > frequent)[kept], np.where(repeated, LENGTH, 0)[kept]
     return rows[_first_of_runs(rows["doc"], rows["around"], rows["low"])] if len(rows) else rows
 
 
@@ -238,6 +245,41 @@ def shared_passages(asked: np.ndarray) -> np.ndarray:
     return result
 
 
+def passages_of(asked: np.ndarray) -> np.ndarray:
+    """:data:`PASSAGE` rows for all passages in :data:`ASKED` surroundings that hold the string."""
+    found = [np.zeros(0, PASSAGE)]
+    for left in range(BEFORE + 1):
+        rows = asked[(asked["left"] >= left) & (asked["right"] >= LENGTH - left)]
+        codes = CODES[rows["text"][:, BEFORE - left:BEFORE - left + LENGTH]]
+        passages = np.zeros(len(rows), PASSAGE)
+        passages["hash"], passages["check"] = [_mixed((codes * _powers(base, LENGTH)).sum(axis=1)) for base in BASES]
+        passages["doc"], passages["around"], passages["left"] = rows["doc"], rows["around"], left
+        found.append(passages)
+    return np.concatenate(found)
+
+
+def split_repeats(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:data:`HIT` rows for passages that a smaller document has too, and the other passages."""
+    passages = passages[np.lexsort((passages["doc"], passages["check"], passages["hash"]))]
+    new = _first_of_runs(passages["hash"], passages["check"])
+    later = passages["doc"] > passages["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
+    repeated = passages[later]
+    hits = np.zeros(len(repeated), HIT)
+    hits["doc"], hits["around"] = repeated["doc"], repeated["around"]
+    hits["low"], hits["high"] = -repeated["left"].astype(np.int64), LENGTH - repeated["left"].astype(np.int64)
+    return joined(hits), passages[~later]
+
+
+def joined(hits: np.ndarray) -> np.ndarray:
+    """One row for each document and surroundings, in order; all their ranges meet at the string."""
+    hits = hits[np.lexsort((hits["around"], hits["doc"]))]
+    starts = np.flatnonzero(_first_of_runs(hits["doc"], hits["around"]))
+    result = hits[starts]
+    if len(hits):
+        result["low"], result["high"] = np.minimum.reduceat(hits["low"], starts), np.maximum.reduceat(hits["high"], starts)
+    return result
+
+
 def _hits_of(doc: int, hits: np.ndarray, starts: np.ndarray, ends: np.ndarray, docs: np.ndarray) -> np.ndarray:
     at = np.searchsorted(docs, doc)
     return hits[starts[at]:ends[at]] if at < len(docs) and docs[at] == doc else hits[:0]
@@ -245,14 +287,13 @@ def _hits_of(doc: int, hits: np.ndarray, starts: np.ndarray, ends: np.ndarray, d
 
 def _by_document(blobs: pd.Series):
     """A lookup from a document to its hits, ordered by surroundings."""
-    hits = np.frombuffer(b"".join(blobs), HIT)
-    hits = hits[np.lexsort((hits["around"], hits["doc"]))]
+    hits = joined(np.frombuffer(b"".join(blobs), HIT))
     docs, starts = np.unique(hits["doc"], return_index=True)
     ends = np.append(starts[1:], len(hits))
     return lambda doc: _hits_of(doc, hits, starts, ends, docs)
 
 
-def remove_repeats(documents: DataFrame, buckets: int | None = None) -> DataFrame:
+def remove_repeats(documents: DataFrame, buckets: int | None = None, frequent: int = FREQUENT) -> DataFrame:
     """Texts without the passages that a document with a smaller id also has.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.  Returns
@@ -261,6 +302,7 @@ def remove_repeats(documents: DataFrame, buckets: int | None = None) -> DataFram
     goes even if the earlier document loses it too.  Repeats within a document, and
     between rows with one id, stay.  Null texts count as empty, null ids as the largest.
     ``buckets`` is the number of groups that the work is cut into; each must fit a task.
+    ``frequent`` is the most surroundings of one string that a task compares together.
     """
     buckets = buckets or partitions(documents)
     last = (1 << 63) - 1
@@ -281,14 +323,16 @@ def remove_repeats(documents: DataFrame, buckets: int | None = None) -> DataFram
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         hits = compare_surroundings(*[np.frombuffer(b"".join(group[c]), kind)
-                                      for c, kind in (("gram", "<u4"), ("around", "<u8"), ("doc", "<i8"))])
+                                      for c, kind in (("gram", "<u4"), ("around", "<u8"), ("doc", "<i8"))], frequent)
         return pd.DataFrame(_dealt(hits, hits["doc"] % buckets, buckets), columns=["bucket", "hits"])
 
     def answer(_, group: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
         hits_of, anchors, sent = _by_document(hits["hits"]), Anchors(), []
+        often = [np.zeros(0, bool)]
         for doc, text in zip(group["doc"], group["text"]):
             wanted = hits_of(doc)
-            wanted = wanted["around"][wanted["high"] == 0]
+            wanted = wanted[wanted["high"] == 0]
+            many, wanted = wanted["around"][wanted["low"] > 0], wanted["around"]
             if len(wanted):
                 data = _bytes(text)
                 at, gram, around = anchors.of(data)
@@ -301,11 +345,20 @@ def remove_repeats(documents: DataFrame, buckets: int | None = None) -> DataFram
                 padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
                 rows["text"] = padded[at[:, None] + np.arange(AROUND)]
                 sent.append(rows)
-        rows = np.concatenate(sent) if sent else np.zeros(0, ASKED)
-        return pd.DataFrame(_dealt(rows, (rows["gram"] % np.uint64(buckets)).astype(np.int64), buckets), columns=["bucket", "asked"])
+                often.append(np.isin(around, many))
+        rows, often = np.concatenate(sent) if sent else np.zeros(0, ASKED), np.concatenate(often)
+        repeated, passages = split_repeats(passages_of(rows[often]))
+        rows = rows[~often]
+        return pd.DataFrame(
+            [(to, part, b"", b"") for to, part in _dealt(rows, (rows["gram"] % np.uint64(buckets)).astype(np.int64), buckets)]
+            + [(to, b"", part, b"") for to, part in _dealt(passages, (passages["hash"] % np.uint64(buckets)).astype(np.int64), buckets)]
+            + [(to, b"", b"", part) for to, part in _dealt(repeated, repeated["doc"] % buckets, buckets)],
+            columns=["bucket", "asked", "passages", "hits"])
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
-        hits = shared_passages(np.frombuffer(b"".join(group["asked"]), ASKED))
+        asked, passages, hits = [np.frombuffer(b"".join(group[c]), kind)
+                                 for c, kind in (("asked", ASKED), ("passages", PASSAGE), ("hits", HIT))]
+        hits = np.concatenate([shared_passages(asked), split_repeats(passages)[0], hits])
         return pd.DataFrame(_dealt(hits, hits["doc"] % buckets, buckets), columns=["bucket", "hits"])
 
     def cut(_, group: pd.DataFrame, hits: pd.DataFrame) -> pd.DataFrame:
@@ -330,7 +383,7 @@ def remove_repeats(documents: DataFrame, buckets: int | None = None) -> DataFram
     placed = texts.withColumn("bucket", F.pmod("doc", F.lit(buckets)).cast("int"))
     known = checkpointed(texts.select("doc", "text").mapInPandas(send, "bucket int, gram binary, around binary, doc binary")
                          .groupBy("bucket").applyInPandas(compare, "bucket int, hits binary"))
-    found = (placed.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInPandas(answer, "bucket int, asked binary")
+    found = (placed.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInPandas(answer, "bucket int, asked binary, passages binary, hits binary")
              .groupBy("bucket").applyInPandas(sort, "bucket int, hits binary"))
     return (placed.groupBy("bucket").cogroup(known.unionByName(found).groupBy("bucket"))
             .applyInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -49,6 +49,23 @@ def test_every_repeated_passage_goes_and_nothing_else(spark, buckets):
     assert found == expected(ROWS)
 
 
+@pytest.mark.parametrize("buckets", [1, 7])
+def test_frequent_strings_are_split_without_loss(spark, buckets):
+    documents = spark.createDataFrame(ROWS, "doc_id long, text string")
+    found = sorted((str(r["doc_id"]), r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
+                   for r in remove_repeats(documents, buckets, frequent=5).collect())
+    assert found == expected(ROWS)
+
+
+def test_a_task_sends_one_document_of_each_passage():
+    rows = np.zeros(1000, substrings.ASKED)
+    rows["doc"], rows["around"], rows["left"], rows["right"] = np.arange(1000), np.arange(1000), 30, 50
+    rows["text"] = np.arange(80)
+    hits, sent = substrings.split_repeats(substrings.passages_of(rows))
+    assert len(sent) == 31 and set(sent["doc"]) == {0}
+    assert hits["doc"].tolist() == list(range(1, 1000)) and set(hits["low"]) == {-30} and set(hits["high"]) == {50}
+
+
 def test_colliding_hashes_do_not_remove_anything(monkeypatch):
     text = np.frombuffer(b"x" * 30 + b"0123456789abcdefghij" + b"y" * 30, np.uint8)
     rows = np.zeros(3, substrings.ASKED)
