@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennyflow.llm import (fingerprints, html_text, mixing, near_duplicates, packing, secret_scan, substrings, toxicity,
-                           url_filter, vector_search)
+                           url_filter, vector_search, word_windows)
 from pennyflow.sources.tables import read_table
 
 
@@ -74,3 +74,9 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
               for i, rule in enumerate(secret_scan.BASE_RULES)]
     return found.select("row.doc_id", *counts, F.sha2(secret_scan.described(base), 256).alias("base_sha256"),
                         secret_scan.described(F.col("spans")).alias("spans"))
+
+
+def remove_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that stand earlier."""
+    return word_windows.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
