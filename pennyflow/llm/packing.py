@@ -11,10 +11,12 @@ the pieces themselves is spread over the cluster.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,24 +31,47 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoder(path: str):
+def byte_level_tokens(path: str) -> list[bytes]:
+    """The bytes of each id in a byte-level BPE file of ``tokenizers``."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(printable)]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    tokens = {i: bytes(byte[c] for c in token) for token, i in spec["model"]["vocab"].items() if i not in special}
+    return [token for _, token in sorted((tokens | special).items())]
+
+
+def load_encoder(path: str, special: bool = True):
     """A function from a text to its token ids, for a byte-level BPE file of ``tokenizers``.
 
-    ``tiktoken`` runs the file's vocabulary several times faster, with the same ids.
+    ``tiktoken`` runs the file's vocabulary several times faster, with the same ids.  It
+    refuses texts with very long runs of white space; ``tokenizers`` itself takes those.
+    With ``special``, names of special tokens in a text stand for these tokens.
     """
-    import json
-
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(printable)]
-    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode(text, allowed_special="all")
+        names = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+    ranks = {token: i for i, token in enumerate(byte_level_tokens(path)) if i not in names.values()}
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=names)
+    allowed = set(names) if special else set()
+
+    @cache
+    def slower() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = not special
+        return tokenizer
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special=allowed, disallowed_special=())
+        except ValueError:
+            return slower().encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

@@ -71,3 +71,13 @@ def test_as_few_sequences_as_best_fit(spark):
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).count() == 0
     assert plan({}, 10) == []
+
+
+def test_very_long_white_space(spark):
+    encode, tokenizer = load_encoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    texts = [" " * 2_000_000, "a" + "\n" * 2_000_000, "end" + " \t\n " * 500_000 + "<|endoftext|>"]
+    for text in texts:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    documents = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    sizes = {r[0]: r[1] for r in pack_documents(documents).groupBy("doc_id").sum("length").collect()}
+    assert sizes == {i: len(encode(t)) + 1 for i, t in enumerate(texts)}
