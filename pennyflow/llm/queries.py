@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennyflow.llm import (fingerprints, html_text, mixing, near_duplicates, packing, secret_scan, substrings, toxicity,
-                           url_filter, vector_search, word_windows)
+from pennyflow.llm import (alignment, fingerprints, html_text, mixing, near_duplicates, packing, secret_scan, substrings,
+                           toxicity, url_filter, vector_search, word_windows)
 from pennyflow.sources.tables import read_table
 
 
@@ -80,3 +80,8 @@ def remove_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 20 words that stand earlier."""
     return word_windows.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return alignment.compare_tokenizers(read_table(spark, folder, "documents"))
