@@ -10,6 +10,9 @@ checkpoint, never overwrite each other's batches.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,23 +62,26 @@ def earlier_than(df: DataFrame, run: str, batch_id: int) -> DataFrame:
 class ParquetLedger:
     """Insert-only ledger: an optional read-only snapshot plus appended batches.
 
-    Appended rows live under ``path/batch_id=N/event_date=D``; readers can
-    prune on ``event_date`` for time-range reads.
+    Appended rows live under ``path/run=R/batch_id=N/event_date=D``; readers can
+    prune on ``event_date`` for time-range reads.  ``ids``, a
+    :class:`~pennyflow.sinks.stored_ids.StoredIds`, spares batches the scan of all stored ids.
     """
 
-    def __init__(self, spark: SparkSession, path: str, snapshot: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, snapshot: DataFrame | None = None, ids=None):
         self.spark = spark
         self.path = path
         self.snapshot = snapshot
+        self.ids = ids
 
-    def appended(self, before: tuple[str, int] | None = None) -> DataFrame:
+    def _batches(self, before: tuple[str, int] | None) -> DataFrame:
         schema = T.StructType(list(schemas.LEDGER.fields) + [T.StructField("run", T.StringType()),
                                                              T.StructField("batch_id", T.LongType()),
                                                              T.StructField("event_date", T.DateType())])
         rows = read_parquet_or_empty(self.spark, self.path, schema)
-        if before is not None:
-            rows = earlier_than(rows, *before)
-        return rows.select(*schemas.LEDGER_COLUMNS)
+        return rows if before is None else earlier_than(rows, *before)
+
+    def appended(self, before: tuple[str, int] | None = None) -> DataFrame:
+        return self._batches(before).select(*schemas.LEDGER_COLUMNS)
 
     def read(self, before: tuple[str, int] | None = None) -> DataFrame:
         """All stored rows; with ``before=(run, batch)``, those stored before that batch."""
@@ -84,33 +90,41 @@ class ParquetLedger:
             rows = self.snapshot.select(*schemas.LEDGER_COLUMNS).unionByName(rows)
         return rows
 
-    def read_range(self, start=None, end=None, cards=None) -> DataFrame:
-        """Stored rows with start <= ts < end of the given cards.
+    def read_range(self, start=None, end=None, cards=None, before: tuple[str, int] | None = None) -> DataFrame:
+        """Stored rows with start <= ts < end of the given cards; see :meth:`read` for ``before``.
 
         Appended rows are pruned by their ``event_date`` folders before the
         ``ts`` and card filters reach the Parquet scan.
         """
         from pennyflow.operators.reads import in_range
-        schema = T.StructType(list(schemas.LEDGER.fields) + [T.StructField("run", T.StringType()),
-                                                             T.StructField("batch_id", T.LongType()),
-                                                             T.StructField("event_date", T.DateType())])
-        appended = in_range(read_parquet_or_empty(self.spark, self.path, schema), start, end, cards,
-                            date_column="event_date").select(*schemas.LEDGER_COLUMNS)
+        appended = in_range(self._batches(before), start, end, cards, date_column="event_date").select(*schemas.LEDGER_COLUMNS)
         if self.snapshot is None:
             return appended
         return in_range(self.snapshot.select(*schemas.LEDGER_COLUMNS), start, end, cards).unionByName(appended)
 
+    def on_days(self, days: Sequence[dt.date], before: tuple[str, int] | None = None) -> DataFrame:
+        """Stored rows whose events fall on ``days`` (UTC); no other folder is read."""
+        rows = self._batches(before).filter(F.col("event_date").isin(list(days))).select(*schemas.LEDGER_COLUMNS)
+        if self.snapshot is None or not days:
+            return rows
+        from pennyflow.operators.reads import in_range
+        first, last = (dt.datetime.combine(d, dt.time()) for d in (min(days), max(days)))
+        span = in_range(self.snapshot.select(*schemas.LEDGER_COLUMNS), first, last + dt.timedelta(days=1))
+        return span.filter(utc_day(F.col("ts")).isin(list(days))).unionByName(rows)
+
     def known_ids(self, ids: DataFrame, before: tuple[str, int] | None = None,
                   broadcast: bool = False) -> DataFrame:
         """Ids of ``ids`` the ledger holds.
 
         The ledger's id column is semi-joined against ``ids`` (broadcast when
-        the caller has counted them and found them small), so the ledger is
+        the caller has measured them and found them small), so the ledger is
         scanned, one column, but never shuffled.
         """
         side = F.broadcast(ids.select("id")) if broadcast else ids.select("id")
         return self.read(before).select("id").join(side, "id", "left_semi")
 
     def append(self, rows: DataFrame, run: str, batch_id: int) -> None:
+        if self.ids is not None:
+            self.ids.add(rows, run, batch_id)
         out = rows.select(*schemas.LEDGER_COLUMNS).withColumn("event_date", utc_day(F.col("ts")))
         write_batch_partition(out, self.path, run, batch_id, ["event_date"])

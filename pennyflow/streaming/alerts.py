@@ -12,9 +12,13 @@ when it arrived.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pennyflow.functions.timeutil import parse_duration_micros
 from pennyflow.operators import budgets, enrich, fraud
 from pennyflow.sinks.ledger import earlier_than, read_parquet_or_empty, write_batch_partition
 
@@ -43,18 +47,18 @@ class FraudAlertSink:
         self.history = history
         self.lookback = lookback
 
-    def _tails_before(self, previous: DataFrame, run: str, batch_id: int) -> DataFrame:
+    def _tails_before(self, earlier: Callable[..., DataFrame], run: str, batch_id: int) -> DataFrame:
         stored = read_parquet_or_empty(self.spark, self.tails, TAIL_SCHEMA)
         stored = stored.filter((F.col("run") == run) & (F.col("batch_id") < batch_id))
         latest = stored.agg(F.max("batch_id")).first()[0]
         if latest is None:
-            clean = enrich.clean_transactions(previous).filter(
+            clean = enrich.clean_transactions(earlier()).filter(
                 F.col("card_last4").isNotNull() & F.col("currency").isNotNull())
             return last_rows(clean.select("id", "card_last4", "currency", "ts", "amount"), self.history)
         return stored.filter(F.col("batch_id") == latest).select(
             "id", "card_last4", "currency", "ts", "amount")
 
-    def __call__(self, new_rows: DataFrame, previous: DataFrame, run: str, batch_id: int) -> None:
+    def __call__(self, new_rows: DataFrame, earlier: Callable[..., DataFrame], run: str, batch_id: int) -> None:
         fresh = enrich.clean_transactions(new_rows).persist()
         bounds = fresh.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
         if bounds["lo"] is None:
@@ -63,11 +67,12 @@ class FraudAlertSink:
                                                              "rules string, rule_count int"), self.alerts, run, batch_id)
             return
         cards = fresh.select("card_last4").distinct()
-        recent = enrich.clean_transactions(previous.filter(
-            (F.col("ts") >= F.lit(bounds["lo"]) - F.expr(f"INTERVAL {self.lookback}"))
-            & (F.col("ts") <= F.lit(bounds["hi"])))).join(cards, "card_last4", "left_semi")
+        low, high = (bounds[name].astimezone() for name in ("lo", "hi"))
+        recent = enrich.clean_transactions(earlier(
+            low - dt.timedelta(microseconds=parse_duration_micros(self.lookback)), high + dt.timedelta(microseconds=1))).join(
+            cards, "card_last4", "left_semi")
         window_rows = recent.unionByName(fresh)
-        tails = self._tails_before(previous, run, batch_id)
+        tails = self._tails_before(earlier, run, batch_id)
         amount_rows = (tails.join(fresh.select("card_last4", "currency").distinct(), ["card_last4", "currency"],
                                   "left_semi")
                        .unionByName(fresh.select("id", "card_last4", "currency", "ts", "amount")))
@@ -104,19 +109,18 @@ class BudgetAlertSink:
         self.budgets = budgets.distinct_budgets(budget_rows)
         self.directory = enrich.directory_entries(directory)
 
-    def __call__(self, new_rows: DataFrame, previous: DataFrame, run: str, batch_id: int) -> None:
-        fresh = enrich.categorize(enrich.clean_transactions(new_rows), self.directory)
+    def __call__(self, new_rows: DataFrame, earlier: Callable[..., DataFrame], run: str, batch_id: int) -> None:
+        fresh = enrich.categorize(enrich.clean_transactions(new_rows), self.directory).persist()
         keyed = budgets._counted(fresh).join(self.budgets, budgets.BUDGET_KEYS)
         months = keyed.select("card_last4", "month").distinct()
         span = fresh.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
         if span["lo"] is None:
+            fresh.unpersist()
             write_batch_partition(self.read().limit(0), self.alerts, run, batch_id)
             return
-        # Only the batch's calendar months matter: the time bounds reach the scan.
-        first_day = F.trunc(F.to_date(F.lit(span["lo"])), "month")
-        after_last = F.add_months(F.trunc(F.to_date(F.lit(span["hi"])), "month"), 1)
-        window = previous.filter((F.col("ts") >= F.to_timestamp(first_day) - F.expr("INTERVAL 1 DAY"))
-                                 & (F.col("ts") < F.to_timestamp(after_last) + F.expr("INTERVAL 1 DAY")))
+        # Only the batch's calendar months matter, and none is longer than this.
+        month = dt.timedelta(days=32)
+        window = earlier(span["lo"].astimezone() - month, span["hi"].astimezone() + month)
         # Stored cards are cleaned first, or untidy ones would not match the batch's.
         before = budgets._counted(enrich.categorize(enrich.clean_transactions(window).join(
             months.select("card_last4").distinct(), "card_last4", "left_semi"), self.directory))
@@ -139,6 +143,7 @@ class BudgetAlertSink:
         alerts = first.select(*budgets.BUDGET_KEYS, "threshold", "_f.id", "_f.ts", "_f.spent_after").join(
             told, [*budgets.BUDGET_KEYS, "threshold"], "left_anti")
         write_batch_partition(alerts, self.alerts, run, batch_id)
+        fresh.unpersist()
 
     def _stored(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.alerts,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pennyflow.operators import enrich
@@ -23,7 +25,7 @@ class EnrichedStore:
         self.path = path
         self.directory = enrich.directory_entries(directory)
 
-    def __call__(self, new_rows: DataFrame, previous: DataFrame, run: str, batch_id: int) -> None:
+    def __call__(self, new_rows: DataFrame, earlier: Callable[..., DataFrame], run: str, batch_id: int) -> None:
         rows = enrich.categorize(enrich.clean_transactions(new_rows), self.directory)
         write_batch_partition(rows.select(*self.read().columns), self.path, run, batch_id)
 
