@@ -34,8 +34,10 @@ BASE_RULES = (
 )
 #: Credentials that name themselves: private key blocks, signed web tokens, repository and chat tokens.
 MORE_RULES = (
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 0, 27),
-    Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
+    # A key goes up to its end line, whatever headers and line ends it has.  One that is cut off has lines of 40 or more.
+    Rule("private_key", 2, r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+                           r"|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{40,}+)*+)", 0, 27),
+    Rule("web_token", 2, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++", 0, 30),
     Rule("service_token", 1, r"(?:gh[pousr]_|xox[abprs]-)[A-Za-z0-9-]+", 0, 20),
 )
 RULES = BASE_RULES + MORE_RULES
@@ -108,11 +110,8 @@ def update_ledger(documents: DataFrame, ledger: DataFrame | None = None, rules:
 
 def findings(ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``blob`` and ``spans`` of every text in which the current ``rules`` found something."""
-    current = F.array(*[F.lit(name(r)) for r in rules])
-    return (ledger.where(F.size("spans") > 0).groupBy("blob")
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
-            .withColumn("spans", F.filter("spans", lambda s: F.array_contains(current, s["rule"])))
-            .where(F.size("spans") > 0))
+    spans = ledger.select("blob", F.explode("spans").alias("span")).where(F.col("span.rule").isin([name(r) for r in rules]))
+    return spans.groupBy("blob").agg(F.array_sort(F.collect_set("span")).alias("spans"))
 
 
 def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: Sequence[Rule] = RULES,
