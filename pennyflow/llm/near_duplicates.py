@@ -147,9 +147,12 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -
 def keep_first(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``documents`` with only the row of the smallest ``doc_id`` of each group of near duplicates.
 
-    Rows without a ``doc_id`` stay; of repeated rows with one ``doc_id``, one stays.
+    Rows without a ``doc_id`` stay.  Different texts with one ``doc_id`` are different
+    documents, in the order of their hashes; of repeated rows, one stays.
     """
-    kept = (near_duplicates(documents.where("doc_id is not null"), shingle, distance)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id")
+    known = documents.where("doc_id is not null")
+    kept = (near_duplicates(known.select(key, "text"), shingle, distance)
             .where("doc_id = component_id").select("doc_id").distinct())
-    known = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.unionByName(documents.where("doc_id is null"))
+    rows = known.select(F.struct("*").alias("row"), key).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rows.select("row.*").unionByName(documents.where("doc_id is null"))

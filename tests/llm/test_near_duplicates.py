@@ -78,3 +78,10 @@ def test_documents(spark):
     ids = sorted(str(r["doc_id"]) for r in kept.collect())
     assert ids == sorted(["1", "2", "3", "None"] + (["9"] if group[9] == 9 else []))
     assert near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "green", "blue")]
+    rows = [(7, texts[0], "x"), (7, texts[1], "x"), (7, texts[1], "x"), (8, texts[1], "y"), (9, texts[2], "y")]
+    kept = keep_first(spark.createDataFrame(rows, "doc_id long, text string, text_hash string"))
+    assert sorted(map(tuple, kept.collect())) == sorted({rows[0], rows[1], rows[4]})
