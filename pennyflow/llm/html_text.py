@@ -123,7 +123,9 @@ ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "spo
                "consent", "notice", "popup", "modal", "sidebar", "comment", "comments", "replies", "disqus", "menu", "nav",
                "navbar", "navigation", "breadcrumb", "breadcrumbs", "pagination", "footer", "header", "masthead", "share",
                "sharing", "social", "related", "recommended", "newsletter", "subscribe", "subscription", "widget", "login"}
-#: Those of the words that also describe the layout of a wrapper around the whole page.
+#: Those of the words that are never the subject of an article.
+CERTAIN_NAMES = {"comment", "comments", "replies", "disqus", "cookie", "cookies", "consent", "popup", "modal", "login"}
+#: Those that also describe the layout of a wrapper around the whole page.
 LAYOUT_NAMES = {"banner", "sidebar", "menu", "nav", "navbar", "navigation", "footer", "header", "masthead", "widget"}
 #: Words beside them that tell the state of a page (has-sidebar, comments-open), and those that make a header the article's.
 STATES = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled"}
@@ -132,20 +134,25 @@ ARTICLE_NAMES = {"entry", "post", "article", "story"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "article", "main"}
 
 
+#: A doubtful section: its tag, its number, and the share of the prose above which it isn't boilerplate.
+Doubt = tuple[str, int, float]
+
+
 class Blocks(HTMLParser):
     """Collects the blocks of a page: text, words, linked words and section.
 
-    A form, or a layout word in a class, may mark a part beside the article or a wrapper
-    around the whole page.  Such sections are kept as doubts until the page is read.
+    A form, or a word in a class, may mark a part beside the article, a wrapper around the
+    whole page, or the subject of the article.  Such sections are kept as doubts until the
+    page is read.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
-        self.linked, self.in_link, self.silent = 0, False, ""
-        self.sections: list[tuple[str, int, tuple[tuple[str, int], ...]]] = []
-        self.doubts: list[tuple[tuple[str, int], ...]] = []
+        self.linked, self.in_link, self.silent, self.inside = 0, False, "", 0
+        self.sections: list[tuple[str, int, tuple[Doubt, ...]]] = []
+        self.doubts: list[tuple[Doubt, ...]] = []
         self.opened, self.prose = 0, set()
 
     def end_block(self) -> None:
@@ -158,9 +165,9 @@ class Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent:
-            return
-        if tag in SILENT:
-            self.silent = tag
+            self.inside += tag in SECTIONS
+        elif tag in SILENT:
+            self.silent, self.inside = tag, 0
         elif tag == "a":
             self.in_link = True
         elif tag == "br":
@@ -172,7 +179,7 @@ class Blocks(HTMLParser):
             if tag in PROSE and self.sections:
                 self.prose.update(self.sections[-1][2])
 
-    def section(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, tuple[tuple[str, int], ...]]:
+    def section(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, tuple[Doubt, ...]]:
         """Mark of a section that begins, and the doubtful sections that hold it, itself included."""
         _, around, doubts = self.sections[-1] if self.sections else ("", 0, ())
         names = set()
@@ -183,19 +190,23 @@ class Blocks(HTMLParser):
         names &= ASIDE_NAMES
         if tag == "main":
             return 1, ()
-        if around < 0 or tag in ASIDE or names - LAYOUT_NAMES or tag == "header" and not around:
+        if tag == "article":
+            # Its class tells what it is about, unless it is a reader's comment.
+            names &= {"comment", "comments"}
+        if around < 0 or tag in ASIDE or names & CERTAIN_NAMES or tag == "header" and not around:
             return -1, doubts
         if tag == "article":
             around, doubts = 1, tuple(d for d in doubts if d[0] != "form")
         if names or tag == "form":
             self.opened += 1
-            doubts += ((tag, self.opened),)
+            doubts += ((tag, self.opened, 0.8 if names - LAYOUT_NAMES else 0.5),)
         return around, doubts
 
     def settled(self) -> list[tuple[str, int, int, int]]:
         """The blocks, with doubtful sections marked as boilerplate unless they wrap the page.
 
         A wrapper holds most words of the article, or of all unmarked text if there is no article.
+        One whose name may be a subject holds nearly all.
         """
         best = max((b[3] for b in self.blocks), default=-1)
         held, total = Counter(), 0
@@ -203,7 +214,7 @@ class Blocks(HTMLParser):
             if section == best:
                 total += words - linked
                 held.update(dict.fromkeys(doubts, words - linked))
-        wrappers = {d for d in self.prose if held[d] * 2 > total}
+        wrappers = {d for d in self.prose if held[d] > total * d[2]}
         return [block if wrappers.issuperset(doubts) else (*block[:3], -1) for block, doubts in zip(self.blocks, self.doubts)]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -212,6 +223,10 @@ class Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.silent and tag != self.silent and tag in SECTIONS:
+            # An element that was never closed ends with the section around it.
+            self.inside -= 1
+            self.silent = self.silent if self.inside >= 0 else ""
         if self.silent:
             self.silent = "" if tag == self.silent else self.silent
         elif tag == "a":

@@ -53,3 +53,23 @@ def test_long_text_between_links_stays():
 def test_a_wrapper_around_the_page_is_not_boilerplate(wrapper, holder):
     page = f"<{wrapper}>{NAV}<{holder}><div class='entry-header'>{TITLE}</div>{REST}</{holder}>{BESIDE}</{wrapper.split()[0]}>"
     assert main_text(page, grow(LABELLED)) == WHOLE
+
+
+@pytest.mark.parametrize("holder", ["article class='post category-social'", "article class='post tag-advertisement'",
+                                    "article class='story category-newsletter'", "div class='social-science'", "div id='content' class='share'"])
+def test_a_class_that_names_the_subject_keeps_the_article(holder):
+    beside = "<div class='newsletter'><p>Get our best stories by mail</p></div><div class='ad'><p>Buy now</p></div>"
+    page = f"{NAV}<{holder}>{TITLE}{REST}</{holder.split()[0]}>{beside}{BESIDE}"
+    assert main_text(page, grow(LABELLED)) == WHOLE
+
+
+def test_an_unclosed_button_ends_with_its_section():
+    page = f"<div><div><button><div>Menu</div></div></div><div>{TITLE}{REST}</div>"
+    assert main_text(page, grow(LABELLED)) == WHOLE
+
+
+def test_without_class_names_the_tree_tells_menus_from_text():
+    menu = "<div><a href='/'>Home</a></div><div><a href='/a'>About us</a></div>"
+    page = f"{menu}<div>{TITLE}{REST}</div>{menu}"
+    assert main_text(page, grow(LABELLED)) == WHOLE
+    assert main_text(page, True) != WHOLE
