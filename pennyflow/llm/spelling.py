@@ -37,7 +37,7 @@ SHORTEST, LONGEST = 2, 7
 #: Words that a gram of the dictionary is in, at least, and the most grams in the dictionary.
 FREQUENT, DICTIONARY = 100, 500_000
 #: Different words or grams that a task counts before it passes them on.
-HELD = 1 << 20
+HELD = 1 << 17
 
 
 def _counted(batches: Iterator[pd.DataFrame], column: str, parts, names: list[str]) -> Iterator[pd.DataFrame]:
@@ -137,7 +137,7 @@ def near_words(words: DataFrame, frequent: int = FREQUENT) -> DataFrame:
             rows = []
             for word, n in zip(batch["word"], batch["n"]):
                 rows += [(key, len(word), word, n) for key in keys_of(word, dictionary.value)]
-                if len(rows) > HELD // 8:
+                if len(rows) > HELD:
                     yield pd.DataFrame(rows, columns=["key", "size", "word", "n"])
                     rows = []
             yield pd.DataFrame(rows, columns=["key", "size", "word", "n"])
