@@ -30,3 +30,9 @@ def match_unknown_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Directory entries that merchants missing from the directory are variants of."""
     unknown = ledger_jobs.unknown_merchants(spark, folder).select("merchant_key")
     return merchant_match.match_merchants(unknown, read_table(spark, folder, "merchant_directory"))
+
+
+def misspelt_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory entries that merchants which are no variant of any probably misspell."""
+    unmatched = match_unknown_merchants(spark, folder).where("directory_merchant is null")
+    return merchant_match.misspelt_merchants(unmatched, read_table(spark, folder, "merchant_directory"))
