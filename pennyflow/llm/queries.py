@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pennyflow.llm import (alignment, fingerprints, html_text, mixing, near_duplicates, packing, secret_scan, substrings,
                            toxicity, url_filter, vector_search, word_windows)
+from pennyflow.session import job_folder
 from pennyflow.sources.tables import read_table
 
 
@@ -66,9 +67,14 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.extract_text(read_table(spark, folder, "pages"))
 
 
-def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts of each basic kind, and all spans."""
-    found = secret_scan.find_secrets(read_table(spark, folder, "documents"), keep=["doc_id"])
+def find_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts of each basic kind, and all spans.
+
+    ``ledger`` is the folder of an earlier run's ledger, whose texts aren't scanned again;
+    without it the ledger starts empty.
+    """
+    found = secret_scan.find_with_ledger(read_table(spark, folder, "documents"), ledger or job_folder(spark, "secrets"),
+                                         keep=["doc_id"])
     base = F.filter("spans", lambda s: s["rank"] < len(secret_scan.BASE_RULES))
     counts = [F.size(F.filter("spans", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{rule.kind}")
               for i, rule in enumerate(secret_scan.BASE_RULES)]

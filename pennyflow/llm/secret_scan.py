@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennyflow.llm.common import checkpointed
+from pennyflow.sinks.ledger import read_parquet_or_empty
 
 
 class Rule(NamedTuple):
@@ -123,7 +124,25 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: S
     null ones have an empty list.  Repeated rows each keep their own result.
     """
     found = scan(unscanned(documents, ledger, rules), rules)
-    hits = checkpointed(findings(found if ledger is None else found.unionByName(ledger.select("blob", "spans")), rules))
+    return _with_findings(documents, found if ledger is None else found.unionByName(ledger.select("blob", "spans")), rules, keep)
+
+
+def find_with_ledger(documents: DataFrame, path: str, rules: Sequence[Rule] = RULES,
+                     keep: Sequence[str] | None = None) -> DataFrame:
+    """:func:`find_secrets` by the ledger stored at ``path``, which is brought up to date first.
+
+    Only texts and rule versions that the ledger lacks are scanned; what they give is added
+    to it.  A folder that doesn't exist yet is a ledger without rows.  Don't let two runs
+    add to one ledger at a time: both would scan the same texts, and findings stay right.
+    """
+    spark = documents.sparkSession
+    ledger = read_parquet_or_empty(spark, path, LEDGER)
+    update_ledger(documents, ledger if ledger.inputFiles() else None, rules).write.mode("append").parquet(path)
+    return _with_findings(documents, spark.read.schema(LEDGER).parquet(path), rules, keep)
+
+
+def _with_findings(documents: DataFrame, ledger: DataFrame, rules: Sequence[Rule], keep: Sequence[str] | None) -> DataFrame:
+    hits = checkpointed(findings(ledger, rules))
     rows = documents.select(F.struct(*(keep or documents.columns)).alias("row"), address(F.col("text")).alias("blob"))
     return (rows.join(hits, "blob", "left")
             .select("row", F.coalesce("spans", F.array().cast(hits.schema["spans"].dataType)).alias("spans")))
