@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pennyflow.operators import enrich, fraud, insight, merchant_match
-from pennyflow.plans import ledger_jobs
+from pennyflow.operators import digest, enrich, fraud, insight, merchant_match
+from pennyflow.plans import fraud_jobs, ledger_jobs
 from pennyflow.sources.tables import read_table
 
 
@@ -36,3 +36,36 @@ def misspelt_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Directory entries that merchants which are no variant of any probably misspell."""
     unmatched = match_unknown_merchants(spark, folder).where("directory_merchant is null")
     return merchant_match.misspelt_merchants(unmatched, read_table(spark, folder, "merchant_directory"))
+
+
+def card_monthly_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's month: spending, change, largest category, exceeded budgets, recurring payments and alerts."""
+    return digest.monthly_digest(ledger_jobs.categorized(spark, folder), read_table(spark, folder, "card_budgets"))
+
+
+CARD_MONTHLY_DIGEST_SQL = f"""
+WITH spent AS MATERIALIZED (
+  SELECT *, CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM ({ledger_jobs.CATEGORIZED_LEDGER_SQL}) WHERE card_last4 IS NOT NULL AND currency IS NOT NULL),
+recurring AS MATERIALIZED ({ledger_jobs.RECURRING_PAYMENTS_SQL}),
+alerts AS MATERIALIZED ({fraud_jobs.FRAUD_ALERTS_SQL}),
+status AS MATERIALIZED ({fraud_jobs.BUDGET_STATUS_SQL}),
+by_category AS (SELECT card_last4, month, currency, category, sum(amount) AS amount FROM spent GROUP BY ALL),
+months AS (
+  SELECT card_last4, month, currency, sum(amount) AS total_amount,
+         count(*) FILTER (WHERE id IN (SELECT id FROM alerts)) AS alerts,
+         coalesce(sum(amount) FILTER (WHERE (card_last4, lower(merchant), currency, amount) IN (
+           SELECT (card_last4, merchant_key, currency, amount) FROM recurring)), 0) AS recurring_amount
+  FROM spent GROUP BY ALL)
+SELECT m.card_last4, m.month, m.currency, CAST(m.total_amount AS DECIMAL(28,2)) AS total_amount,
+       CAST(m.total_amount - p.total_amount AS DECIMAL(28,2)) AS change,
+       (SELECT c.category FROM by_category c
+        WHERE c.card_last4 = m.card_last4 AND c.month = m.month AND c.currency = m.currency
+        ORDER BY c.amount DESC, c.category LIMIT 1) AS top_category,
+       coalesce((SELECT list(DISTINCT s.category ORDER BY s.category) FROM status s
+                 WHERE s.status = 'over' AND s.card_last4 = m.card_last4 AND s.month = m.month
+                   AND s.currency = m.currency), []) AS over_budgets,
+       CAST(m.recurring_amount AS DECIMAL(28,2)) AS recurring_amount, m.alerts
+FROM months m LEFT JOIN months p
+  ON p.card_last4 = m.card_last4 AND p.currency = m.currency AND p.month = m.month - INTERVAL 1 MONTH
+"""

@@ -28,6 +28,10 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.clean_transactions(read_ledger_table(spark, folder))
 
 
+def cleaned_history(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.clean_transactions(read_table(spark, folder, "card_history"))
+
+
 def categorized(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.categorize(cleaned(spark, folder), read_table(spark, folder, "merchant_directory"))
 
