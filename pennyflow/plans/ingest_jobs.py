@@ -6,11 +6,17 @@ the job's result as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennyflow.operators import ingest
+from pennyflow import schemas
+from pennyflow.operators import ingest, repair
 from pennyflow.operators.spending import spend_summary
+from pennyflow.session import job_folder
+from pennyflow.sinks.compaction import current_folder
+from pennyflow.sinks.ledger import ParquetLedger, batch_path, write_batch_partition
 from pennyflow.sources.tables import read_ledger_table, read_log
 
 
@@ -89,3 +95,27 @@ def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate arrival-lag percentiles per arrival day."""
     return ingest.arrival_lag_quantiles(_checked(spark, folder))
 
+
+def replay_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Transactions that only rejected log records hold, repaired and added to the ledger.
+
+    An id that the ledger or an accepted record has is never added.  Run again with the same
+    ``root``, the job adds nothing.  ``root`` holds the added rows (``ledger``), and the records
+    that no reading repairs (``quarantine``).
+    """
+    root = root or job_folder(spark, "repair")
+    run = uuid.uuid4().hex
+    ledger = ParquetLedger(spark, current_folder(spark, root), snapshot=read_ledger_table(spark, folder))
+    checked = _checked(spark, folder)
+    write_batch_partition(ingest.quarantine_rows(checked), f"{root}/rejected", run, 0)
+    rejected = spark.read.parquet(batch_path(f"{root}/rejected", run, 0))
+    write_batch_partition(repair.repaired_records(rejected), f"{root}/readable", run, 0)
+    readable = spark.read.parquet(batch_path(f"{root}/readable", run, 0))
+    write_batch_partition(rejected.join(readable, "seq", "left_anti"), f"{root}/quarantine", run, 0)
+
+    firsts = ingest.first_arrival(readable)
+    taken = ingest.accepted(checked).select("id").unionByName(ledger.read().select("id")).join(firsts, "id", "left_semi")
+    write_batch_partition(firsts.join(taken, "id", "left_anti"), f"{root}/added", run, 0)
+    added = spark.read.parquet(batch_path(f"{root}/added", run, 0))
+    ledger.append(added, run, 0)
+    return added.select("seq", *schemas.LEDGER_COLUMNS)
