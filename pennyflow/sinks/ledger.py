@@ -123,8 +123,44 @@ class ParquetLedger:
         side = F.broadcast(ids.select("id")) if broadcast else ids.select("id")
         return self.read(before).select("id").join(side, "id", "left_semi")
 
-    def append(self, rows: DataFrame, run: str, batch_id: int) -> None:
+    def newest(self, n: int, start=None, end=None) -> DataFrame:
+        """The newest ``n`` stored rows with start <= ts < end, ranked; ties go by id, descending.
+
+        Rows are counted per day first, which reads no column, so that only the latest
+        days that hold ``n`` rows are opened.
+        """
+        from pennyflow.operators.reads import in_range, instant, newest
+        rows = self._batches(None)
+        # The bounds may cut their own days short, so those don't count as filled.
+        inner = rows
+        if start is not None:
+            inner = inner.filter(F.col("event_date") > utc_day(instant(start)))
+        if end is not None:
+            inner = inner.filter(F.col("event_date") < utc_day(instant(end)))
+        left = n
+        for day, count in inner.groupBy("event_date").count().orderBy(F.desc("event_date")).toLocalIterator():
+            left -= count
+            if left <= 0:
+                rows = rows.filter(F.col("event_date") >= F.lit(day))
+                break
+        rows = in_range(rows, start, end, date_column="event_date").select(*schemas.LEDGER_COLUMNS)
+        if self.snapshot is not None:
+            rows = rows.unionByName(self.snapshot.select(*schemas.LEDGER_COLUMNS))
+        return newest(rows, n, start, end)
+
+    def append(self, rows: DataFrame, run: str, batch_id: int, clustered: bool = False) -> None:
+        """Store ``rows`` as batch ``batch_id`` of ``run``, in folders by day.
+
+        ``clustered`` also sorts them by card across a day's files, so that reads of a few
+        cards skip most files and pages.  That takes a full sort, which pays for a large rewrite.
+        """
         if self.ids is not None:
             self.ids.add(rows, run, batch_id)
         out = rows.select(*schemas.LEDGER_COLUMNS).withColumn("event_date", utc_day(F.col("ts")))
-        write_batch_partition(out, self.path, run, batch_id, ["event_date"])
+        if not clustered:
+            write_batch_partition(out, self.path, run, batch_id, ["event_date"])
+            return
+        # The time splits a busy card's rows over several files.
+        order = ["event_date", "card_last4", "ts"]
+        (out.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
+         .partitionBy("event_date").parquet(batch_path(self.path, run, batch_id)))
