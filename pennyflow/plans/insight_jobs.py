@@ -43,6 +43,12 @@ def card_monthly_digest(spark: SparkSession, folder: str) -> DataFrame:
     return digest.monthly_digest(ledger_jobs.categorized(spark, folder), read_table(spark, folder, "card_budgets"))
 
 
+def budget_overrun_forecast(spark: SparkSession, folder: str, day: int = 16) -> DataFrame:
+    """How likely each monthly budget is to be exceeded, as known before ``day`` of its month."""
+    from pennyflow.operators import overruns
+    return overruns.overrun_forecast(ledger_jobs.categorized(spark, folder), read_table(spark, folder, "card_budgets"), day)
+
+
 CARD_MONTHLY_DIGEST_SQL = f"""
 WITH spent AS MATERIALIZED (
   SELECT *, CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS month
