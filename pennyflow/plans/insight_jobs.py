@@ -38,6 +38,14 @@ def misspelt_merchants(spark: SparkSession, folder: str) -> DataFrame:
     return merchant_match.misspelt_merchants(unmatched, read_table(spark, folder, "merchant_directory"))
 
 
+def predict_merchant_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """A likely category for every merchant, learned from the directory and from how cards use merchants."""
+    from pennyflow.operators import merchant_categories
+    history = enrich.clean_transactions(read_table(spark, folder, "card_history"))
+    return merchant_categories.predict_categories({"ledger": ledger_jobs.cleaned(spark, folder), "history": history},
+                                                  read_table(spark, folder, "merchant_directory"))
+
+
 def card_monthly_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's month: spending, change, largest category, exceeded budgets, recurring payments and alerts."""
     return digest.monthly_digest(ledger_jobs.categorized(spark, folder), read_table(spark, folder, "card_budgets"))
