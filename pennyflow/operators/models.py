@@ -21,8 +21,21 @@ from pennyflow import schemas
 from pennyflow.functions.timeutil import MICROS_PER_HOUR
 from pennyflow.operators import fraud
 
-FEATURES = ["log_amount", "refund", "foreign", "no_country", "online", "hour_sin", "hour_cos",
-            "amount_outlier", "velocity", "country_change", "directory_merchant"]
+OWN_FEATURES = ["log_amount", "refund", "foreign", "no_country", "online", "hour_sin", "hour_cos", "directory_merchant"]
+FEATURES = OWN_FEATURES + ["amount_outlier", "velocity", "country_change"]
+
+
+def own_features(home_country: str = "GB") -> list[Column]:
+    """The features that a categorized transaction has by itself, in the order of ``OWN_FEATURES``."""
+    hour = (F.pmod(F.unix_micros("ts"), F.lit(24 * MICROS_PER_HOUR)) / MICROS_PER_HOUR) * (2 * math.pi / 24)
+    return [
+        F.log1p(F.abs(F.col("amount").cast("double"))).alias("log_amount"),
+        (F.col("amount") < 0).cast("double").alias("refund"),
+        F.coalesce(F.col("location_country") != home_country, F.lit(False)).cast("double").alias("foreign"),
+        F.col("location_country").isNull().cast("double").alias("no_country"),
+        F.coalesce(F.col("channel") == "online", F.lit(False)).cast("double").alias("online"),
+        F.sin(hour).alias("hour_sin"), F.cos(hour).alias("hour_cos"),
+        (F.col("category_source") == "merchant").cast("double").alias("directory_merchant")]
 
 
 def fraud_features(categorized: DataFrame, key: str = "card_last4", home_country: str = "GB") -> DataFrame:
@@ -30,35 +43,40 @@ def fraud_features(categorized: DataFrame, key: str = "card_last4", home_country
     and the fraud rules, which look only at earlier transactions of its card."""
     alerts = fraud.fraud_alerts(categorized.drop("merchant_key", "category", "category_source", "mcc",
                                                  "online_only", "in_directory"), key)
-    hour = (F.pmod(F.unix_micros("ts"), F.lit(24 * MICROS_PER_HOUR)) / MICROS_PER_HOUR) * (2 * math.pi / 24)
     flags = alerts.select("id", F.split("rules", ",").alias("_rules"))
     rows = categorized.join(flags, "id", "left")
 
     def rule(name: str) -> Column:
         return F.coalesce(F.array_contains("_rules", name), F.lit(False)).cast("double")
 
-    return rows.select(
-        "id",
-        F.log1p(F.abs(F.col("amount").cast("double"))).alias("log_amount"),
-        (F.col("amount") < 0).cast("double").alias("refund"),
-        F.coalesce(F.col("location_country") != home_country, F.lit(False)).cast("double").alias("foreign"),
-        F.col("location_country").isNull().cast("double").alias("no_country"),
-        F.coalesce(F.col("channel") == "online", F.lit(False)).cast("double").alias("online"),
-        F.sin(hour).alias("hour_sin"), F.cos(hour).alias("hour_cos"),
-        rule("amount_outlier").alias("amount_outlier"), rule("velocity").alias("velocity"),
-        rule("country_change").alias("country_change"),
-        (F.col("category_source") == "merchant").cast("double").alias("directory_merchant"))
+    return rows.select("id", *own_features(home_country), *[rule(name).alias(name) for name in fraud.RULES])
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(features: list[str] = FEATURES) -> Pipeline:
     """Assemble the features and fit a logistic regression (which standardizes them)."""
     return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_features"),
+        VectorAssembler(inputCols=features, outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.01, maxIter=25, tol=1e-5,
                            standardization=True),
     ])
 
 
+def fraud_weights(features: DataFrame, labels: DataFrame, names: list[str]) -> dict[str, float]:
+    """The weight of each named feature, and of ``intercept``, in a logistic model of the labelled rows.
+
+    Empty when the labels don't hold both kinds: then nothing tells them apart.
+    """
+    labelled = (features.join(labels.filter(F.col("label").isin("fraud", "not_fraud")), "id")
+                .withColumn("_label", (F.col("label") == "fraud").cast("double"))).persist()
+    try:
+        if labelled.select("_label").distinct().count() < 2:
+            return {}
+        model = _pipeline(names).fit(labelled).stages[-1]
+        return {"intercept": float(model.intercept), **dict(zip(names, map(float, model.coefficients)))}
+    finally:
+        labelled.unpersist()
+
+
 def _fraud_probability(model, rows: DataFrame) -> DataFrame:
     scored = model.transform(rows)
     return scored.select("id", vector_to_array("probability")[1].alias("fraud_score"))

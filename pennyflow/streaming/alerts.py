@@ -59,7 +59,7 @@ class FraudAlertSink:
             "id", "card_last4", "currency", "ts", "amount")
 
     def __call__(self, new_rows: DataFrame, earlier: Callable[..., DataFrame], run: str, batch_id: int) -> None:
-        fresh = enrich.clean_transactions(new_rows).persist()
+        fresh = enrich.clean_transactions(new_rows.drop("seq")).persist()
         bounds = fresh.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
         if bounds["lo"] is None:
             fresh.unpersist()
