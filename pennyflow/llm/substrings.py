@@ -39,6 +39,8 @@ AROUND = BEFORE + LENGTH
 FREQUENT = 50_000
 #: Bytes of a text that are looked at together.
 PART = 1 << 20
+#: Bytes of text in one group of documents, on average.
+GROUP = 32 << 20
 
 HIT = np.dtype([("doc", "<i8"), ("around", "<u8"), ("low", "i1"), ("high", "i1")])
 ASKED = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("around", "<u8"), ("left", "u1"), ("right", "u1"), ("text", "u1", AROUND)])
@@ -293,6 +295,12 @@ def _by_document(blobs: pd.Series):
     return lambda doc: _hits_of(doc, hits, starts, ends, docs)
 
 
+def groups_of(texts: DataFrame, size: int = GROUP) -> int:
+    """Number of groups that leave about ``size`` bytes of ``text`` in each, and every shuffle partition one."""
+    total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(partitions(texts), -(-total // size))
+
+
 def remove_repeats(documents: DataFrame, buckets: int | None = None, frequent: int = FREQUENT) -> DataFrame:
     """Texts without the passages that a document with a smaller id also has.
 
@@ -301,10 +309,11 @@ def remove_repeats(documents: DataFrame, buckets: int | None = None, frequent: i
     ``kept`` (the remaining bytes).  What is removed is judged on the input: a passage
     goes even if the earlier document loses it too.  Repeats within a document, and
     between rows with one id, stay.  Null texts count as empty, null ids as the largest.
-    ``buckets`` is the number of groups that the work is cut into; each must fit a task.
+    ``buckets`` is the number of groups that the work is cut into; each must fit a task.  Without
+    it, :func:`groups_of` sets it by the size of the texts.
     ``frequent`` is the most surroundings of one string that a task compares together.
     """
-    buckets = buckets or partitions(documents)
+    buckets = buckets or groups_of(documents)
     last = (1 << 63) - 1
     texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc"), "text")
 
@@ -318,7 +327,7 @@ def remove_repeats(documents: DataFrame, buckets: int | None = None, frequent: i
             order = np.argsort(to, kind="stable")
             ends = np.searchsorted(to[order], np.arange(buckets + 1))
             rows = [(b, (gram[i] // np.uint64(buckets)).astype("<u4").tobytes(), around[i].tobytes(), doc[i].tobytes())
-                    for b in range(buckets) if len(i := order[ends[b]:ends[b + 1]])]
+                    for b in np.flatnonzero(np.diff(ends)).tolist() for i in [order[ends[b]:ends[b + 1]]]]
             yield pd.DataFrame(rows, columns=["bucket", "gram", "around", "doc"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:

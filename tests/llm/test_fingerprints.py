@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import xxhash
+
 from pennyflow.llm.fingerprints import BITS, compare_edited, simhash, within_radius
 
 
@@ -46,3 +48,21 @@ def test_block_tables_find_all_pairs_within_the_radius(spark):
     frame = spark.createDataFrame([(f"{v:0{BITS // 4}x}",) for v in [*values, *values]] + [(None,)], "fingerprint string")
     found = within_radius(frame, 3).collect()
     assert len(found) == len(want) and {(int(r["a"], 16), int(r["b"], 16)) for r in found} == want
+
+
+def test_every_bit_is_a_weighted_vote():
+    def bits(term):
+        halves = xxhash.xxh3_128(term).digest()
+        more = b""
+        for i in (0, 8):
+            mixed = int.from_bytes(halves[i:i + 8], "little") * 0x9E3779B97F4A7C15 % 2 ** 64 >> 17
+            more += (mixed * 0xC2B2AE3D27D4EB4F % 2 ** 64).to_bytes(8, "little")
+        return f"{int.from_bytes(halves + more, 'big'):0{BITS}b}"
+
+    draw = random.Random(5)
+    for size in (1, 2, 3, 40, 700):
+        words = [f"w{draw.randrange(90)}".encode() for _ in range(size)]
+        terms = [(bits(word), 1) for word in words] + [(bits(a + b" " + b), 2) for a, b in zip(words, words[1:])]
+        votes = [sum(weight if term[i] == "1" else -weight for term, weight in terms) for i in range(BITS)]
+        want = "".join("1" if vote > 0 else "0" for vote in votes)
+        assert int(simhash(b"  ".join(words).decode()), 16) == int(want, 2)

@@ -94,3 +94,14 @@ def test_suffix_order():
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_groups_follow_the_size_of_the_texts(spark):
+    documents = spark.createDataFrame(ROWS, "doc_id long, text string")
+    size = sum(len((text or "").encode()) for _, text in ROWS)
+    assert substrings.groups_of(documents) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    many = substrings.groups_of(documents, size // 40)
+    assert many >= 40
+    found = sorted((str(r["doc_id"]), r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))
+                   for r in remove_repeats(documents, many).collect())
+    assert found == expected(ROWS)
