@@ -21,9 +21,10 @@ def distinct_budgets(budgets: DataFrame) -> DataFrame:
     """One row per budget key; rows equal in the key are copies of one budget.
 
     Grouping on the key leaves the rows hash-partitioned by it, so the join
-    with spending on the same key needs no further shuffle.
+    with spending on the same key needs no further shuffle.  They are merged, never
+    broadcast: there are many per card, and in memory they take ten times their size on disk.
     """
-    return budgets.groupBy(*BUDGET_KEYS).agg(F.max("budget").alias("budget"))
+    return budgets.groupBy(*BUDGET_KEYS).agg(F.max("budget").alias("budget")).hint("merge")
 
 
 def _status(spent: F.Column, budget: F.Column) -> F.Column:

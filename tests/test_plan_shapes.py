@@ -4,8 +4,9 @@ import contextlib
 import io
 
 from tablefolders import tables
-from pennyflow.operators import fraud
+from pennyflow.operators import budgets, fraud
 from pennyflow.plans import ingest_jobs, ledger_jobs
+from pennyflow.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -57,3 +58,8 @@ def test_outcome_counts_scan_the_log_once(spark):
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "log_records" in block]
     assert len(scans) == 1
 
+
+def test_budgets_are_never_broadcast(spark):
+    rows = read_table(spark, tables("sf0.001"), "card_budgets")
+    plan = _plan(rows.drop("budget").join(budgets.distinct_budgets(rows), budgets.BUDGET_KEYS))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
