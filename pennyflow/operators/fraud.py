@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pennyflow.functions.timeutil import parse_duration_micros, utc_day
 
 RULES = ["amount_outlier", "country_change", "velocity"]
+# Amounts of one spender and currency that a task may compare in one go.
+BUSY_ROWS = 100_000
 
 
 def time_context(rows: DataFrame, keys: Sequence[str], width_us: int, lookback_us: int) -> DataFrame:
@@ -81,7 +83,7 @@ def _pence(amount: Column) -> Column:
 
 
 def amount_outliers(clean: DataFrame, key: str = "card_last4", history: int = 20, min_history: int = 5,
-                    z: int = 3, bucket_width: str = "1 day") -> DataFrame:
+                    z: int = 3, bucket_width: str | None = None, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Rows whose amount is more than ``z`` standard deviations above the mean of
     the spender's previous ``history`` amounts in that currency.
 
@@ -89,27 +91,31 @@ def amount_outliers(clean: DataFrame, key: str = "card_last4", history: int = 20
     ``q``, a row is flagged when n >= min_history, n*c > s and
     (n*c - s)^2 > z^2 * (n*q - s^2), in exact integer arithmetic.
 
-    Rows are ordered by (ts, id) per (spender, currency) and cut into time
-    buckets.  The last ``history`` rows of every bucket form a small carry
-    table; numbering it per spender gives, for each bucket, the ``history`` rows
-    just before it, which are copied into the bucket's window partition.
+    Rows are ordered by (ts, id) per (spender, currency).  Those of more than
+    ``busy_rows`` rows are cut into days, or all are cut into buckets of
+    ``bucket_width`` when it is given.  The last ``history`` rows of every bucket
+    form a small carry table; numbering it per spender gives, for each bucket, the
+    ``history`` rows just before it, which are copied into the bucket's window partition.
     """
-    width = parse_duration_micros(bucket_width)
+    width = parse_duration_micros(bucket_width or "1 day")
     part = [key, "currency"]
     rows = clean.filter(F.col(key).isNotNull() & F.col("currency").isNotNull()).select(
-        "id", key, "currency", "ts", "amount",
-        F.unix_micros("ts").alias("_m"), F.floor(F.unix_micros("ts") / width).alias("_bucket"),
-        _pence(F.col("amount")).alias("_c"))
+        "id", key, "currency", "ts", "amount", F.unix_micros("ts").alias("_m"), _pence(F.col("amount")).alias("_c"))
+    bucket = F.floor(F.col("_m") / width)
+    if bucket_width:
+        rows = cut = rows.withColumn("_bucket", bucket)
+    else:
+        # At most one in ``busy_rows`` rows is left here, so sending them to every task is cheap.
+        busy = F.broadcast(rows.groupBy(*part).count().filter(F.col("count") > busy_rows).select(*part, F.lit(True).alias("_busy")))
+        cut = rows.join(busy, part).withColumn("_bucket", bucket).drop("_busy")
+        rows = rows.join(busy, part, "left").withColumn("_bucket", F.when(F.col("_busy"), bucket)).drop("_busy")
     latest = Window.partitionBy(*part, "_bucket").orderBy(F.desc("_m"), F.desc("id"))
-    tails = rows.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") <= history)
+    tails = cut.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") <= history).drop("_r")
     numbered = tails.withColumn("_pos", F.row_number().over(Window.partitionBy(*part).orderBy("_m", "id")))
-    starts = numbered.groupBy(*part, "_bucket").agg(F.min("_pos").alias("_start"))
-    offsets = F.explode(F.sequence(F.lit(1), F.lit(history))).alias("_k")
-    reach = numbered.select(*part, "id", "ts", "amount", "_m", "_c", "_pos", offsets).withColumn(
-        "_start", F.col("_pos") + F.col("_k"))
-    carried = (reach.join(starts, [*part, "_start"])
-               .select("id", key, "currency", "ts", "amount", "_m", "_bucket", "_c",
-                       F.lit(True).alias("_context")))
+    starts = numbered.groupBy(*part, "_bucket").agg(F.min("_pos").alias("_start")).filter(F.col("_start") > 1)
+    before = F.sequence(F.greatest(F.col("_start") - history, F.lit(1)), F.col("_start") - 1)
+    carried = (numbered.drop("_bucket").join(starts.select(*part, "_bucket", F.explode(before).alias("_pos")), [*part, "_pos"])
+               .drop("_pos").withColumn("_context", F.lit(True)))
     scored = rows.withColumn("_context", F.lit(False)).unionByName(carried)
     frame = Window.partitionBy(*part, "_bucket").orderBy("_m", "id").rowsBetween(-history, -1)
     stats = scored.select(

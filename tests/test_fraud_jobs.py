@@ -47,3 +47,12 @@ def test_bucket_width_does_not_change_results(spark, width):
     sqlcheck.assert_same(fraud.country_change(clean, bucket_width=width), con, J.COUNTRY_CHANGE_FLAGS_SQL)
     sqlcheck.assert_same(fraud.sessions(clean, bucket_width=width), con, J.SPENDING_SESSIONS_SQL)
     sqlcheck.assert_same(fraud.amount_outliers(clean, bucket_width=width), con, J.AMOUNT_OUTLIER_FLAGS_SQL)
+
+
+@pytest.mark.parametrize("busy_rows", [5, 40])
+def test_cutting_busy_cards_into_days_does_not_change_results(spark, busy_rows):
+    """Some cards are cut into days and others are not."""
+    from pennyflow.operators import fraud
+    folder = tables("sf0.01")
+    flagged = fraud.amount_outliers(J.cleaned(spark, folder), busy_rows=busy_rows)
+    sqlcheck.assert_same(flagged, sqlcheck.duck(folder), J.AMOUNT_OUTLIER_FLAGS_SQL)
