@@ -23,6 +23,8 @@ from pennyflow.operators import fraud
 
 OWN_FEATURES = ["log_amount", "refund", "foreign", "no_country", "online", "hour_sin", "hour_cos", "directory_merchant"]
 FEATURES = OWN_FEATURES + ["amount_outlier", "velocity", "country_change"]
+# Labelled rows that one task takes in each step of a fit.
+TRAINING_ROWS = 100_000
 
 
 def own_features(home_country: str = "GB") -> list[Column]:
@@ -61,6 +63,14 @@ def _pipeline(features: list[str] = FEATURES) -> Pipeline:
     ])
 
 
+def for_training(labelled: DataFrame, rows: int) -> DataFrame:
+    """The ``labelled`` rows, of which there are ``rows``, in as few parts as they need.
+
+    A fit passes over them dozens of times, and each part sends a result to the driver each time.
+    """
+    return labelled.coalesce(max(1, -(-rows // TRAINING_ROWS)))
+
+
 def fraud_weights(features: DataFrame, labels: DataFrame, names: list[str]) -> dict[str, float]:
     """The weight of each named feature, and of ``intercept``, in a logistic model of the labelled rows.
 
@@ -69,9 +79,10 @@ def fraud_weights(features: DataFrame, labels: DataFrame, names: list[str]) -> d
     labelled = (features.join(labels.filter(F.col("label").isin("fraud", "not_fraud")), "id")
                 .withColumn("_label", (F.col("label") == "fraud").cast("double"))).persist()
     try:
-        if labelled.select("_label").distinct().count() < 2:
+        counts = [r["count"] for r in labelled.groupBy("_label").count().collect()]
+        if len(counts) < 2:
             return {}
-        model = _pipeline(names).fit(labelled).stages[-1]
+        model = _pipeline(names).fit(for_training(labelled, sum(counts))).stages[-1]
         return {"intercept": float(model.intercept), **dict(zip(names, map(float, model.coefficients)))}
     finally:
         labelled.unpersist()
@@ -99,16 +110,17 @@ def fraud_scores(features: DataFrame, labels: DataFrame, folds: int = 3) -> Data
     if len(classes) < 2:
         # Nothing to tell apart: a score from the only class would come from the rows' own labels.
         return features.select("id", F.lit(0.5).alias("fraud_score"))
+    taught = for_training(labelled, sum(r["n"] for r in counts))
     parts = []
     for k in range(folds):
         if len({r["_label"] for r in counts if r["_fold"] != k}) < 2:
             # The other folds hold one class only, so no model can tell: an uninformed score.
             parts.append(labelled.filter(F.col("_fold") == k).select("id", F.lit(0.5).alias("fraud_score")))
             continue
-        train = labelled.filter(F.col("_fold") != k)
+        train = taught.filter(F.col("_fold") != k)
         held = labelled.filter(F.col("_fold") == k)
         parts.append(_fraud_probability(_pipeline().fit(train), held))
-    full = _pipeline().fit(labelled)
+    full = _pipeline().fit(taught)
     unlabelled = features.join(labelled.select("id"), "id", "left_anti")
     scored = _fraud_probability(full, unlabelled)
     for part in parts:

@@ -33,6 +33,13 @@ def test_fraud_scores_cover_every_row_and_rank_held_out_labels(spark):
     assert _auc(pairs) >= 0.8
 
 
+def test_a_fit_takes_labelled_rows_in_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(models, "TRAINING_ROWS", 400)
+    rows = spark.range(1000).repartition(50)
+    assert models.for_training(rows, 1000).rdd.getNumPartitions() == 3
+    assert models.for_training(rows, 0).rdd.getNumPartitions() == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_clusters_are_a_kmeans_fixed_point(spark, scale):
     folder = tables(scale)
