@@ -17,11 +17,15 @@ TOTALS = "card_last4 string, kind string, value string, transactions long, total
 KINDS = ("any", "country", "currency", "hour")
 
 
+def _values() -> dict[str, Column]:
+    """The value that a transaction has of each kind of habit; never null."""
+    return {"any": F.lit(""), "country": F.coalesce("location_country", F.lit("")), "currency": F.coalesce("currency", F.lit("")),
+            "hour": F.floor(F.unix_micros("ts") / MICROS_PER_HOUR).cast("string")}
+
+
 def _facts(clean: DataFrame, *columns: str | Column) -> DataFrame:
     """One row for each transaction of a card and kind of habit."""
-    values = {"any": F.lit(""), "country": F.coalesce("location_country", F.lit("")), "currency": F.coalesce("currency", F.lit("")),
-              "hour": F.floor(F.unix_micros("ts") / MICROS_PER_HOUR).cast("string")}
-    kinds = F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), values[kind].alias("value")) for kind in KINDS]))
+    kinds = F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in _values().items()]))
     return clean.where("card_last4 is not null").select("card_last4", F.abs("amount").alias("size"), *columns, kinds)
 
 
@@ -42,21 +46,30 @@ def habits_before(clean: DataFrame, position: Column, block: int, before: DataFr
     Rows go by ``position``, then id; ``before`` holds the totals of older ones.  ``block`` is the
     span of positions that a task counts on its own.  Transactions without a card are left out.
     """
-    facts = _facts(clean, "id", position.alias("at"), F.floor(position / block).alias("block"))
-    totals = facts.groupBy(*KEYS, "block").agg(F.count("*").alias("transactions"), F.sum("size").cast("decimal(38,2)").alias("total_amount"))
+    span = F.floor(position / block).alias("block")
+    totals = _facts(clean, span).groupBy(*KEYS, "block").agg(
+        F.count("*").alias("transactions"), F.sum("size").cast("decimal(38,2)").alias("total_amount"))
     if before is not None:
         cards = clean.select("card_last4").distinct()
         # Older totals have no block, which comes first in order.
         totals = totals.unionByName(before.join(cards, "card_last4", "left_semi").withColumn("block", F.lit(None).cast("long")))
     earlier = Window.partitionBy(*KEYS).orderBy(F.asc_nulls_first("block")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(*KEYS, "block", F.sum("transactions").over(earlier).alias("carried_count"),
-                            F.sum("total_amount").over(earlier).alias("carried_amount"))
-    inside = Window.partitionBy(*KEYS, "block").orderBy("at", "id").rowsBetween(Window.unboundedPreceding, -1)
-    counted = facts.select("id", *KEYS, "block", F.count("*").over(inside).alias("count"), F.sum("size").over(inside).alias("amount"))
+    carried = totals.select(*KEYS, "block", F.sum("transactions").over(earlier).alias("count"),
+                            F.sum("total_amount").over(earlier).alias("amount")).where("block is not null and count is not null")
+    # What is carried into a block stands before its transactions, as a row that has a value of one kind only.
+    rows = clean.where("card_last4 is not null").select(
+        "id", "card_last4", span, position.alias("at"), F.lit(1).cast("long").alias("count"),
+        F.abs("amount").cast("decimal(38,2)").alias("amount"), F.lit(False).alias("older"), *[v.alias(k) for k, v in _values().items()])
+    older = carried.select(
+        F.lit(None).cast("string").alias("id"), "card_last4", "block", F.lit(None).cast("long").alias("at"), "count", "amount",
+        F.lit(True).alias("older"), *[F.when(F.col("kind") == kind, F.col("value")).alias(kind) for kind in KINDS])
+    # Dealt out once for all kinds.
+    together = rows.unionByName(older).repartition("card_last4", "block")
+    same = {kind: Window.partitionBy("card_last4", "block", kind).orderBy(F.desc("older"), "at", "id")
+            .rowsBetween(Window.unboundedPreceding, -1) for kind in KINDS}
     zero = F.lit(0)
-    count = F.col("count") + F.coalesce("carried_count", zero)
-    amount = F.coalesce("amount", zero) + F.coalesce("carried_amount", zero)
-    mine = {kind: F.col("kind") == kind for kind in KINDS}
-    return counted.join(carried, [*KEYS, "block"]).groupBy("id").agg(
-        *[F.max(F.when(mine[kind], count)).alias(f"{kind}_count") for kind in KINDS],
-        *[F.max(F.when(mine[kind], amount)).cast("double").alias(f"{kind}_amount") for kind in KINDS])
+    counted = together.select(
+        "id", "older", *[F.coalesce(F.sum("count").over(same[kind]), zero).alias(f"{kind}_count") for kind in KINDS],
+        *[F.coalesce(F.sum("amount").over(same[kind]), zero).cast("double").alias(f"{kind}_amount") for kind in KINDS])
+    return counted.where("not older").groupBy("id").agg(
+        *[F.max(f"{kind}_{what}").alias(f"{kind}_{what}") for what in ("count", "amount") for kind in KINDS])

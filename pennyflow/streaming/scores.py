@@ -61,7 +61,10 @@ class FraudScores:
         self.weights = {r["feature"]: r["weight"] for r in weights.collect()}
         if self.weights:
             return
-        features = self._features(self.stored, F.unix_micros("ts"), MICROS_PER_DAY, None)
+        # Habits are a card's own, so only cards with a labelled transaction can teach.
+        cards = self.stored.join(labels, "id", "left_semi").select(F.col("card_last4").alias("_card")).distinct()
+        taught = self.stored.join(cards, F.col("card_last4").eqNullSafe(F.col("_card")), "left_semi")
+        features = self._features(taught, F.unix_micros("ts"), MICROS_PER_DAY, None)
         names = models.OWN_FEATURES + HABIT_FEATURES
         # Without labels every transaction is as likely fraud as not.
         self.weights = models.fraud_weights(features, labels, names) or {"intercept": 0.0}
@@ -78,7 +81,7 @@ class FraudScores:
     def __call__(self, new_rows: DataFrame, earlier: Callable[..., DataFrame], run: str, batch_id: int) -> None:
         # Cards are matched by their tidied number; the score keeps the one in the record.
         clean = enrich.clean_transactions(new_rows.withColumn("card", F.col("card_last4"))).persist()
-        before = self._totals_before(run, batch_id)
+        before = self._totals_before(run, batch_id).persist()
         rows = self._features(clean, F.col("seq"), RECORDS_PER_BLOCK, before, "card", "ts")
         evidence = sum((F.col(name) * weight for name, weight in self.weights.items() if name != "intercept"),
                        F.lit(self.weights["intercept"]))
@@ -86,6 +89,7 @@ class FraudScores:
                               self.scores, run, batch_id)
         write_batch_partition(card_habits.habit_totals(clean, before if batch_id % BATCHES_PER_SUM == 0 else None),
                               self.totals, run, batch_id)
+        before.unpersist()
         clean.unpersist()
 
     def read(self) -> DataFrame:
