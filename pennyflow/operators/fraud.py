@@ -4,8 +4,8 @@ A card may hold a large share of all rows, so no rule partitions a window by
 card alone.  Each card's timeline is cut into fixed time buckets; a bucket's
 window partition holds its own rows plus copies of the few earlier rows its
 rule can look back to (``time_context``), and only the bucket's own rows are
-scored.  The row-count history of the amount rule uses a small carry table of
-each bucket's last rows instead (``amount_outliers``).  Results are exact and
+scored.  The amount rule cuts only busy cards, and its row-count history uses a
+small carry table of each bucket's last rows instead (``amount_outliers``).  Results are exact and
 identical to one window over the whole card.
 """
 
